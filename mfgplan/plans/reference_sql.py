@@ -1,0 +1,18 @@
+"""Plain SQL statements of what some jobs compute, kept beside the jobs as their executable
+specification. They run on any SQL engine that has the extract tables registered under their names
+(``job_head``, ``job_mtl``, ...), and the tests compare each job with its statement."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def available() -> list[str]:
+    """Names of the jobs that have a statement."""
+    folder = resources.files("mfgplan.plans") / "sql"
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+
+
+def statement(name: str) -> str:
+    """The SQL statement for job ``name``."""
+    return (resources.files("mfgplan.plans") / "sql" / f"{name}.sql").read_text()
