@@ -203,3 +203,41 @@ def test_duration_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def test_duration_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return _distribution(spark, data_dir, "quarter")
+
+
+# Demand series for forecasting
+
+def monthly_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    from mfgplan.plans import timeseries
+
+    return timeseries.monthly_demand_series(demand.monthly_demand(load_erp(spark, data_dir)))
+
+
+def monthly_forecast_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from mfgplan.plans import timeseries
+
+    series = timeseries.monthly_demand_series(demand.monthly_demand(load_erp(spark, data_dir)))
+    return timeseries.monthly_forecast_dates(series)
+
+
+def _weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the demand history file, then reads the series back from it as the weekly forecast does."""
+    from mfgplan.plans import timeseries
+
+    return timeseries.weekly_remaining_series(demand_history_extract(spark, data_dir))
+
+
+def weekly_remaining_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _weekly_series(spark, data_dir)
+
+
+def weekly_demand_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    from mfgplan.plans import timeseries
+
+    return timeseries.weekly_demand_grid(_weekly_series(spark, data_dir))
+
+
+def weekly_forecast_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from mfgplan.plans import timeseries
+
+    return timeseries.weekly_forecast_dates(timeseries.weekly_demand_grid(_weekly_series(spark, data_dir)))

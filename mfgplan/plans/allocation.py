@@ -58,7 +58,9 @@ def supply_items(erp: Erp) -> DataFrame:
         F.col("ReqDueDate").alias("ReceiptDate"), F.col("RemainingQty").alias("SupplyQty"),
         F.lit(SOURCE_ORDER["JOB"]).alias("_src"), F.lit(None).cast(T.LongType()).alias("_po"),
         F.lit(None).cast(T.IntegerType()).alias("_line"), F.lit(None).cast(T.IntegerType()).alias("_rel"))
-    return stock.unionByName(releases).unionByName(jobs).filter(F.col("SupplyQty") > 0)
+    # Supply without a part number cannot cover any requirement.
+    return (stock.unionByName(releases).unionByName(jobs)
+            .filter((F.col("SupplyQty") > 0) & F.col("PartNum").isNotNull()))
 
 
 @dataclass(frozen=True)

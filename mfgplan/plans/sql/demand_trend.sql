@@ -1,0 +1,27 @@
+-- Monthly demand with previous month, 3- and 12-month means and year-on-year change; missing months are 0.
+WITH jh AS (SELECT DISTINCT * FROM job_head),
+jm AS (SELECT DISTINCT * FROM job_mtl),
+jd AS (
+    SELECT jm.PartNum AS ProductID, jh.CreateDate, jh.JobCompletionDate, jh.ProdQty, jm.EstUnitCost,
+           CASE WHEN jh.JobCompletionDate IS NULL THEN 'Open' ELSE 'Closed' END AS JobStatus
+    FROM jh JOIN jm ON jh.JobNum = jm.JobNum
+    WHERE jh.JobType = 'MFG' AND jh.ProdQty > 0 AND length(rtrim(jm.PartNum)) > 5
+),
+bs AS (
+    SELECT ProductID, JobStatus, year(CreateDate) AS Year, month(CreateDate) AS Month,
+           SUM(ProdQty) AS TotalDemand, AVG(EstUnitCost) AS AvgUnitCost
+    FROM jd GROUP BY ALL
+),
+md AS (
+    SELECT ProductID, CAST(Year AS INTEGER) AS Year, CAST(Month AS INTEGER) AS Month,
+           CAST(SUM(TotalDemand) AS DECIMAL(38,4)) AS Demand, CAST(AVG(AvgUnitCost) AS DOUBLE) AS UnitCost
+    FROM bs GROUP BY ALL
+),
+m AS (SELECT *, Year * 12 + Month - 1 AS mi FROM md WHERE Year IS NOT NULL AND Month IS NOT NULL)
+SELECT a.ProductID, a.Year, a.Month, a.Demand,
+       CAST(SUM(CASE WHEN b.mi = a.mi - 1 THEN b.Demand ELSE 0 END) AS DECIMAL(38,4)) AS PrevMonthDemand,
+       CAST(SUM(CASE WHEN b.mi >= a.mi - 2 THEN b.Demand ELSE 0 END) AS DOUBLE) / 3 AS Avg3Months,
+       CAST(SUM(CASE WHEN b.mi >= a.mi - 11 THEN b.Demand ELSE 0 END) AS DOUBLE) / 12 AS Avg12Months,
+       CAST(a.Demand - SUM(CASE WHEN b.mi = a.mi - 12 THEN b.Demand ELSE 0 END) AS DECIMAL(38,4)) AS YoYChange
+FROM m a JOIN m b ON a.ProductID = b.ProductID AND b.mi BETWEEN a.mi - 12 AND a.mi
+GROUP BY a.ProductID, a.Year, a.Month, a.Demand

@@ -1,0 +1,21 @@
+-- Label codes of product and job status, in code point order.
+WITH jh AS (SELECT DISTINCT * FROM job_head),
+jm AS (SELECT DISTINCT * FROM job_mtl),
+jd AS (
+    SELECT jm.PartNum AS ProductID, jh.CreateDate, jh.JobCompletionDate, jh.ProdQty, jm.EstUnitCost,
+           CASE WHEN jh.JobCompletionDate IS NULL THEN 'Open' ELSE 'Closed' END AS JobStatus
+    FROM jh JOIN jm ON jh.JobNum = jm.JobNum
+    WHERE jh.JobType = 'MFG' AND jh.ProdQty > 0 AND length(rtrim(jm.PartNum)) > 5
+),
+train AS (SELECT ProductID, CreateDate, COALESCE(JobCompletionDate, DATE '2018-03-01') AS CompletionDate,
+       CAST(date_diff('day', CreateDate, COALESCE(JobCompletionDate, DATE '2018-03-01')) AS INTEGER) AS LeadTime,
+       ProdQty AS Quantity, EstUnitCost AS UnitCost, JobStatus
+FROM jd WHERE CreateDate < DATE '2018-01-01'),
+enc AS (
+    SELECT 'ProductID' AS Feature, ProductID AS Label, CAST(row_number() OVER (ORDER BY ProductID) - 1 AS INTEGER) AS Code
+    FROM (SELECT DISTINCT ProductID FROM train)
+    UNION ALL
+    SELECT 'JobStatus', JobStatus, CAST(row_number() OVER (ORDER BY JobStatus) - 1 AS INTEGER)
+    FROM (SELECT DISTINCT JobStatus FROM train)
+)
+SELECT * FROM enc

@@ -1,0 +1,20 @@
+-- Monthly demand and mean-of-means unit cost per component.
+WITH jh AS (SELECT DISTINCT * FROM job_head),
+jm AS (SELECT DISTINCT * FROM job_mtl),
+jd AS (
+    SELECT jm.PartNum AS ProductID, jh.CreateDate, jh.JobCompletionDate, jh.ProdQty, jm.EstUnitCost,
+           CASE WHEN jh.JobCompletionDate IS NULL THEN 'Open' ELSE 'Closed' END AS JobStatus
+    FROM jh JOIN jm ON jh.JobNum = jm.JobNum
+    WHERE jh.JobType = 'MFG' AND jh.ProdQty > 0 AND length(rtrim(jm.PartNum)) > 5
+),
+bs AS (
+    SELECT ProductID, JobStatus, year(CreateDate) AS Year, month(CreateDate) AS Month,
+           SUM(ProdQty) AS TotalDemand, AVG(EstUnitCost) AS AvgUnitCost
+    FROM jd GROUP BY ALL
+),
+md AS (
+    SELECT ProductID, CAST(Year AS INTEGER) AS Year, CAST(Month AS INTEGER) AS Month,
+           CAST(SUM(TotalDemand) AS DECIMAL(38,4)) AS Demand, CAST(AVG(AvgUnitCost) AS DOUBLE) AS UnitCost
+    FROM bs GROUP BY ALL
+)
+SELECT * FROM md

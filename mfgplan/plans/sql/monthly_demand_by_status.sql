@@ -1,0 +1,14 @@
+-- Monthly demand, truncated mean lead time and mean cost per component and job status, run date 2019-07-01.
+WITH jh AS (SELECT DISTINCT * FROM job_head),
+jm AS (SELECT DISTINCT * FROM job_mtl),
+jd AS (
+    SELECT jm.PartNum AS ProductID, jh.CreateDate, jh.JobCompletionDate, jh.ProdQty, jm.EstUnitCost,
+           CASE WHEN jh.JobCompletionDate IS NULL THEN 'Open' ELSE 'Closed' END AS JobStatus
+    FROM jh JOIN jm ON jh.JobNum = jm.JobNum
+    WHERE jh.JobType = 'MFG' AND jh.ProdQty > 0 AND length(rtrim(jm.PartNum)) > 5
+)
+SELECT ProductID, JobStatus, CAST(year(CreateDate) AS INTEGER) AS Year, CAST(month(CreateDate) AS INTEGER) AS Month,
+       CAST(SUM(ProdQty) AS DECIMAL(38,4)) AS TotalDemand,
+       CAST(trunc(AVG(date_diff('day', CreateDate, COALESCE(JobCompletionDate, DATE '2019-07-01')))) AS INTEGER) AS AvgLeadTime,
+       CAST(AVG(EstUnitCost) AS DOUBLE) AS AvgUnitCost
+FROM jd GROUP BY ALL

@@ -117,8 +117,11 @@ def parquet_writer(df: DataFrame) -> Callable[[str], None]:
 
 
 def csv_writer(df: DataFrame) -> Callable[[str], None]:
-    """Headed CSV; nulls are written as empty fields and read back as nulls."""
-    return lambda path: df.write.mode("errorifexists").option("header", True).csv(path)
+    """Headed CSV; nulls are written as empty fields and read back as nulls. Text is written exactly,
+    leading and trailing spaces included (part numbers can be padded)."""
+    return lambda path: (df.write.mode("errorifexists").option("header", True)
+                         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                         .csv(path))
 
 
 def replace_csv(df: DataFrame, root: str) -> str:
