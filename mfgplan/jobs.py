@@ -241,3 +241,88 @@ def weekly_forecast_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     from mfgplan.plans import timeseries
 
     return timeseries.weekly_forecast_dates(timeseries.weekly_demand_grid(_weekly_series(spark, data_dir)))
+
+
+# Forecasts
+
+DEMAND_FORECAST_FILE = "demand_forecast"
+FORECAST_RESULT_FILE = "forecast_result"
+FORECAST_TABLE = "tables/DemandForecasts"
+MONTHLY_FORECAST_TABLE = "tables/DemandForecast"
+
+
+def _monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from mfgplan.plans import forecasting, timeseries
+
+    series = timeseries.monthly_demand_series(demand.monthly_demand(load_erp(spark, data_dir)))
+    return forecasting.forecast_monthly(series, timeseries.monthly_forecast_dates(series))
+
+
+def forecast_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly demand forecast per component, written as the demand forecast file."""
+    from mfgplan.plans.forecasting import MONTHLY_FORECAST
+    from mfgplan.plans.timeseries import read_headed_csv
+
+    forecast = _monthly_forecast(spark, data_dir).select(*MONTHLY_FORECAST.fieldNames())
+    root = output_root(spark, data_dir, DEMAND_FORECAST_FILE)
+    snapshots.replace_csv(forecast, root)
+    return read_headed_csv(spark, snapshots.current_file(spark, root), MONTHLY_FORECAST)
+
+
+def publish_monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replaces the monthly forecast table itself with the current forecast."""
+    from mfgplan.plans import forecasting
+
+    forecast = _monthly_forecast(spark, data_dir).select(*forecasting.MONTHLY_FORECAST.fieldNames())
+    return forecasting.replace_table(forecast, output_root(spark, data_dir, MONTHLY_FORECAST_TABLE))
+
+
+def forecast_purchase_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    from mfgplan.plans import forecasting
+
+    return forecasting.purchase_budget(_monthly_forecast(spark, data_dir))
+
+
+def _weekly_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Series, grid and raw fits of the weekly forecast, read from a freshly written demand history file."""
+    from mfgplan.plans import forecasting, timeseries
+
+    series = _weekly_series(spark, data_dir)
+    grid = timeseries.weekly_demand_grid(series)
+    fitted = forecasting.forecast_weekly(grid, timeseries.weekly_forecast_dates(grid))
+    return series, grid, fitted
+
+
+def forecast_weekly_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-week forecast per series, written as the forecast result file."""
+    from mfgplan.plans import forecasting
+
+    _, _, fitted = _weekly_fit(spark, data_dir)
+    root = output_root(spark, data_dir, FORECAST_RESULT_FILE)
+    snapshots.replace_csv(forecasting.weekly_forecast_rows(fitted), root)
+    return forecasting.read_weekly_forecast(spark, snapshots.current_file(spark, root))
+
+
+def weekly_series_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    from mfgplan.plans import forecasting
+
+    series, grid, fitted = _weekly_fit(spark, data_dir)
+    return forecasting.weekly_series_status(series, grid, fitted)
+
+
+def publish_demand_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the forecast result file to the forecast table; returns the table's rows."""
+    from mfgplan.plans import forecasting
+
+    forecast_weekly_remaining(spark, data_dir)
+    result = forecasting.read_weekly_forecast(
+        spark, snapshots.current_file(spark, output_root(spark, data_dir, FORECAST_RESULT_FILE)))
+    table = output_root(spark, data_dir, FORECAST_TABLE)
+    forecasting.publish_forecasts(result, table)
+    return forecasting.read_forecast_table(spark, table)
+
+
+def weekly_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand history extract, weekly forecast and publish, in that order, each stage reading the
+    committed output of the one before. A rerun starts again from the extract."""
+    return publish_demand_forecasts(spark, data_dir)
