@@ -326,3 +326,163 @@ def weekly_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand history extract, weekly forecast and publish, in that order, each stage reading the
     committed output of the one before. A rerun starts again from the extract."""
     return publish_demand_forecasts(spark, data_dir)
+
+
+# Job-quantity model
+
+QUANTITY_MODEL = "models/job_quantity"
+QUANTITY_PREDICTIONS = "predicted_quantity"
+
+
+def _train_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.job_samples(load_erp(spark, data_dir), True, training_cutoff(spark), open_completion(spark))
+
+
+def fit_quantity_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
+    from mfgplan.plans import models
+
+    samples = _train_samples(spark, data_dir)
+    return models.label_codes(models.quantity_preparation().fit(samples))
+
+
+def quantity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from mfgplan.plans import models
+
+    samples = _train_samples(spark, data_dir)
+    return models.quantity_features(samples, models.quantity_preparation().fit(samples))
+
+
+def _train_and_save_quantity(spark: SparkSession, data_dir: str):
+    from mfgplan.plans import models
+
+    training = models.train_quantity_model(_train_samples(spark, data_dir))
+    models.save_model(training, output_root(spark, data_dir, QUANTITY_MODEL))
+    return training
+
+
+def train_quantity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains and saves the job-quantity forest; returns its hold-out errors."""
+    return _train_and_save_quantity(spark, data_dir).metrics(spark)
+
+
+def quantity_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _train_and_save_quantity(spark, data_dir).report(spark)
+
+
+def _score_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from mfgplan.plans import models
+    from mfgplan.plans.timeseries import read_headed_csv
+
+    model = models.load_model(output_root(spark, data_dir, QUANTITY_MODEL))
+    samples = demand.job_samples(load_erp(spark, data_dir), False, training_cutoff(spark), open_completion(spark))
+    scored = models.predict_quantity(model, samples)
+    root = output_root(spark, data_dir, QUANTITY_PREDICTIONS)
+    snapshots.replace_csv(scored, root)
+    return read_headed_csv(spark, snapshots.current_file(spark, root), scored.schema)
+
+
+def predict_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores jobs from the cutoff with the saved model (trained first if none is saved yet)."""
+    from mfgplan.plans import models
+
+    try:
+        models.load_model(output_root(spark, data_dir, QUANTITY_MODEL))
+    except FileNotFoundError:
+        _train_and_save_quantity(spark, data_dir)
+    return _score_quantity(spark, data_dir)
+
+
+def quantity_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds samples, trains and saves, reloads the saved model and scores newer jobs."""
+    _train_and_save_quantity(spark, data_dir)
+    return _score_quantity(spark, data_dir)
+
+
+# Test-duration model
+
+DURATION_MODEL = "models/test_duration"
+
+
+def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.prepare_test_runs(read_test_runs(spark, data_dir))
+
+
+def fit_duration_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
+    from mfgplan.plans import models
+
+    runs = _runs(spark, data_dir)
+    return models.label_codes(models.duration_preparation().fit(runs), runs)
+
+
+def duration_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from mfgplan.plans import models
+
+    runs = _runs(spark, data_dir)
+    return models.duration_features(runs, models.duration_preparation().fit(runs))
+
+
+def _train_and_save_duration(spark: SparkSession, data_dir: str):
+    from mfgplan.plans import models
+
+    training = models.train_duration_model(_runs(spark, data_dir))
+    models.save_model(training, output_root(spark, data_dir, DURATION_MODEL))
+    return training
+
+
+def train_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the three duration distributions, trains and saves the duration forest; returns its errors."""
+    for period in ("year", "month", "quarter"):
+        _distribution(spark, data_dir, period)
+    return _train_and_save_duration(spark, data_dir).metrics(spark)
+
+
+def _score_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    from mfgplan.plans import models
+
+    model = models.load_model(output_root(spark, data_dir, DURATION_MODEL))
+    return models.predict_duration(model, models.duration_combinations(_runs(spark, data_dir)))
+
+
+def predict_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted duration of every seen combination, from the saved model (trained first if none)."""
+    from mfgplan.plans import models
+
+    try:
+        models.load_model(output_root(spark, data_dir, DURATION_MODEL))
+    except FileNotFoundError:
+        _train_and_save_duration(spark, data_dir)
+    return _score_duration(spark, data_dir)
+
+
+def duration_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parses the log, writes the distributions, trains and saves, reloads and scores every combination."""
+    train_duration_model(spark, data_dir)
+    return _score_duration(spark, data_dir)
+
+
+# Test log as a stream
+
+TEST_RUN_STREAM = "streams/test_runs"
+
+
+def test_runs_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads the test log as a stream and appends parsed runs to the prepared-runs table; rerunning
+    resumes from the saved progress. Returns the table."""
+    from mfgplan.streaming import test_runs
+
+    root = output_root(spark, data_dir, TEST_RUN_STREAM)
+    query = test_runs.start_ingest(spark, data_dir, f"{root}/prepared", f"{root}/_checkpoints/prepared",
+                                   files="test_runs.parquet")
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/prepared")
+
+
+def test_duration_stream_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keeps the monthly duration distribution current while the test log is read as a stream."""
+    from mfgplan.streaming import test_runs
+
+    root = output_root(spark, data_dir, TEST_RUN_STREAM)
+    query = test_runs.start_monthly_distribution(spark, data_dir, f"{root}/monthly", f"{root}/_checkpoints/monthly",
+                                                 files="test_runs.parquet")
+    query.awaitTermination()
+    return test_runs.read_distribution(spark, f"{root}/monthly")
