@@ -255,7 +255,7 @@ def _monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from mfgplan.plans import forecasting, timeseries
 
     series = timeseries.monthly_demand_series(demand.monthly_demand(load_erp(spark, data_dir)))
-    return forecasting.forecast_monthly(series, timeseries.monthly_forecast_dates(series))
+    return forecasting.forecast_monthly(series)
 
 
 def forecast_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,9 +288,8 @@ def _weekly_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     from mfgplan.plans import forecasting, timeseries
 
     series = _weekly_series(spark, data_dir)
-    grid = timeseries.weekly_demand_grid(series)
-    fitted = forecasting.forecast_weekly(grid, timeseries.weekly_forecast_dates(grid))
-    return series, grid, fitted
+    grid = forecasting.checkpointed(timeseries.weekly_demand_grid(series))
+    return series, grid, forecasting.forecast_weekly(grid)
 
 
 def forecast_weekly_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
