@@ -30,9 +30,10 @@ def job_material_rows(erp: Erp) -> DataFrame:
 
     One row per job and material line; exact repeats of either input count once.
     """
-    jobs = erp.jobs.filter((F.col("JobType") == JOB_TYPE) & (F.col("ProdQty") > 0)).select(
-        "JobNum", "ProdQty", "CreateDate", "JobCompletionDate")
-    lines = erp.materials.filter(trimmed_length("PartNum") > MIN_PRODUCT_LENGTH).select(
+    jobs = erp.job_rows(["Company", "JobNum", "ProdQty", "CreateDate", "JobCompletionDate"],
+                        (F.col("JobType") == JOB_TYPE) & (F.col("ProdQty") > 0), cluster=["JobNum"]).drop("Company")
+    lines = erp.material_rows(["Company", "JobNum", "MtlSeq", "PartNum", "EstUnitCost"],
+                              trimmed_length("PartNum") > MIN_PRODUCT_LENGTH, cluster=["JobNum"]).select(
         "JobNum", F.col("PartNum").alias("ProductID"), "EstUnitCost")
     return jobs.join(lines, "JobNum").withColumn("JobStatus", job_status())
 

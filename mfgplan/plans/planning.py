@@ -49,9 +49,12 @@ def job_filter(scope: str) -> Column:
     raise ValueError(f"unknown job scope {scope!r}")
 
 
+JOB_COLUMNS = ["Company", "JobNum", "PartNum", "RevisionNum", "ProdQty", "QtyCompleted", "ReqDueDate"]
+
+
 def open_jobs(erp: Erp) -> DataFrame:
     """Jobs that still have work to do: manufacturing, released, not closed, not held, quantity left."""
-    return erp.jobs.filter(job_filter(SHORTAGE_SCOPE))
+    return erp.job_rows(JOB_COLUMNS, job_filter(SHORTAGE_SCOPE))
 
 
 def material_lines(erp: Erp, scope: str, line_filter: Column | None = None) -> DataFrame:
@@ -60,15 +63,16 @@ def material_lines(erp: Erp, scope: str, line_filter: Column | None = None) -> D
     Columns: Company, JobNum, PartNum (the assembly), RevisionNum, ReqDueDate, RemainingQty, MtlSeq,
     MtlPartNum, ReqDate (the line's, else the job's due date), RequiredQty (outstanding), EstUnitCost.
     """
-    jobs = erp.jobs.filter(job_filter(scope)).select(
+    jobs = erp.job_rows(JOB_COLUMNS, job_filter(scope)).select(
         "Company", "JobNum", "PartNum", "RevisionNum", "ReqDueDate", remaining().alias("RemainingQty"))
-    lines = erp.materials.select(
-        "Company", "JobNum", "MtlSeq", F.col("PartNum").alias("MtlPartNum"), "ReqDate",
-        outstanding().alias("RequiredQty"), "EstUnitCost")
-    if scope in (SHORTAGE_SCOPE, SUMMARY_SCOPE):
-        lines = lines.filter(F.col("RequiredQty") > 0)
+    wanted = outstanding() > 0 if scope in (SHORTAGE_SCOPE, SUMMARY_SCOPE) else None
     if line_filter is not None:
-        lines = lines.filter(line_filter)
+        wanted = line_filter if wanted is None else wanted & line_filter
+    lines = erp.material_rows(
+        ["Company", "JobNum", "MtlSeq", "PartNum", "ReqDate", "RequiredQty", "IssuedQty", "ShippedQty",
+         "EstUnitCost"], wanted, cluster=["Company", "JobNum"]
+    ).select("Company", "JobNum", "MtlSeq", F.col("PartNum").alias("MtlPartNum"), "ReqDate",
+             outstanding().alias("RequiredQty"), "EstUnitCost")
     joined = jobs.join(lines, ["Company", "JobNum"])
     return joined.select(
         "Company", "JobNum", "PartNum", "RevisionNum", "ReqDueDate", "RemainingQty", "MtlSeq", "MtlPartNum",

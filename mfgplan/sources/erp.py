@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,6 +146,23 @@ def distinct_on_key(df: DataFrame, name: str) -> DataFrame:
     return df.dropDuplicates(KEYS[name])
 
 
+def unique_rows(df: DataFrame, name: str, columns: list[str], where: Column | None = None,
+                cluster: list[str] | None = None) -> DataFrame:
+    """The ``columns`` of the rows matching ``where``, each record once.
+
+    Because rows that agree on the business key are copies, filtering and projecting first and then
+    dropping repeated projections gives the same rows as de-duplicating whole records, while shuffling
+    only the rows and columns the job needs. The rows are hash-partitioned on ``cluster`` (by default
+    the key), which is also what a following join or aggregation on those columns needs, so the
+    de-duplication and that step share one shuffle.
+    """
+    missing = [k for k in KEYS[name] if k not in columns]
+    if missing:
+        raise ValueError(f"columns of {name} must include its key; missing {missing}")
+    rows = df.filter(where) if where is not None else df
+    return rows.select(*columns).repartition(*(cluster or KEYS[name])).distinct()
+
+
 @dataclass(frozen=True)
 class Erp:
     """The planning tables of one extract, typed, with exact repeats removed where jobs need that."""
@@ -167,6 +184,16 @@ class Erp:
         """One row per job material line."""
         return distinct_on_key(self.job_mtl, "job_mtl")
 
+    def job_rows(self, columns: list[str], where: Column | None = None,
+                 cluster: list[str] | None = None) -> DataFrame:
+        """The given columns of the jobs matching ``where``, each job once (see :func:`unique_rows`)."""
+        return unique_rows(self.job_head, "job_head", columns, where, cluster)
+
+    def material_rows(self, columns: list[str], where: Column | None = None,
+                      cluster: list[str] | None = None) -> DataFrame:
+        """The given columns of the material lines matching ``where``, each line once."""
+        return unique_rows(self.job_mtl, "job_mtl", columns, where, cluster)
+
     @property
     def stock_rows(self) -> DataFrame:
         """Stock rows with exact repeats removed; two different rows for one bin both stay."""
