@@ -485,3 +485,16 @@ def test_duration_stream_monthly(spark: SparkSession, data_dir: str) -> DataFram
                                                  files="test_runs.parquet")
     query.awaitTermination()
     return test_runs.read_distribution(spark, f"{root}/monthly")
+
+
+def supply_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per component: open need and how stock, purchase releases and ongoing jobs cover it."""
+    return allocation.supply_coverage_summary(allocation.plan_supply(load_erp(spark, data_dir)))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out accuracy of the monthly forecast: each product's last three months forecast from the rest."""
+    from mfgplan.plans import forecasting, timeseries
+
+    series = timeseries.monthly_demand_series(demand.monthly_demand(load_erp(spark, data_dir)))
+    return forecasting.forecast_backtest(series)

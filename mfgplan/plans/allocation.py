@@ -160,3 +160,31 @@ def propose_purchase_orders(to_order: DataFrame, offers: DataFrame) -> DataFrame
         "Company", "PartNum", F.col("ShortQty").alias("OrderQty"), F.col("FirstNeedDate").alias("NeedBy"),
         "VendorNum", "UnitCost", "RejectRate", "LeadDays",
         (F.col("ShortQty").cast(PRICED_QTY) * F.col("UnitCost")).cast(VALUE).alias("OrderValue"))
+
+
+def supply_coverage_summary(plan: SupplyPlan) -> DataFrame:
+    """Per company and component with open requirements: the need, how much of it stock, purchase
+    releases and ongoing jobs cover, how much of that arrives late, and what stays uncovered.
+
+    Both inputs are reduced to one row per component before they meet, so the join is small.
+    """
+    need = plan.demand.groupBy(*KEYS).agg(F.sum("NeedQty").cast(QTY_SUM).alias("NeedQty"),
+                                          F.count(F.lit(1)).alias("Lines"))
+
+    def source(kind: str) -> F.Column:
+        return F.sum(F.when(F.col("SourceType") == kind, F.col("AllocQty")).otherwise(F.lit(0)))
+
+    covered = plan.allocations.groupBy(*KEYS).agg(
+        source("STOCK").alias("FromStock"), source("PO").alias("FromPurchase"), source("JOB").alias("FromJobs"),
+        F.sum(F.when(F.col("Late"), F.col("AllocQty")).otherwise(F.lit(0))).alias("LateQty"))
+    joined = null_safe_join(need, covered, KEYS, "left")
+    zero = F.lit(0).cast(QTY_SUM)
+    parts = {name: F.coalesce(F.col(name), zero).cast(QTY_SUM)
+             for name in ("FromStock", "FromPurchase", "FromJobs", "LateQty")}
+    uncovered = (F.col("NeedQty") - parts["FromStock"] - parts["FromPurchase"] - parts["FromJobs"]).cast(QTY_SUM)
+    return joined.select(
+        *KEYS, "Lines", "NeedQty", parts["FromStock"].alias("FromStock"),
+        parts["FromPurchase"].alias("FromPurchase"), parts["FromJobs"].alias("FromJobs"),
+        parts["LateQty"].alias("LateQty"), uncovered.alias("UncoveredQty"),
+        ((F.col("NeedQty") - uncovered).cast(T.DoubleType()) / F.col("NeedQty").cast(T.DoubleType()))
+        .alias("CoveredShare"))
