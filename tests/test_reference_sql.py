@@ -11,14 +11,17 @@ from mfgplan import jobs
 from mfgplan.plans import reference_sql
 
 TABLES = ["job_head", "job_mtl", "part_qty", "po_detail", "po_rel", "supplier_offer", "test_runs"]
-SCALE = "sf0.01"
+# The sample extract, and a small copy of it with nulls, repeated rows and repeated keys.
+EXTRACTS = ["sf0.01", "odd"]
+# Jobs that must stop on the second extract: some of its jobs have no creation date, so a monthly
+# series would have a month that cannot be formed.
+STOPS_ON_ODD = {"monthly_demand_series", "monthly_forecast_dates"}
 
 
-@pytest.fixture(scope="module")
-def duck(data_root):
+def duck(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_root}/{SCALE}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
@@ -34,10 +37,16 @@ def order_key(row):
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
 
+@pytest.mark.parametrize("extract", EXTRACTS)
 @pytest.mark.parametrize("name", reference_sql.available())
-def test_job_matches_its_statement(spark, duck, data_root, name):
-    df = getattr(jobs, name)(spark, os.path.join(data_root, SCALE))
-    result = duck.execute(reference_sql.statement(name))
+def test_job_matches_its_statement(spark, data_root, name, extract):
+    folder = os.path.join(data_root, extract)
+    if extract == "odd" and name in STOPS_ON_ODD:
+        with pytest.raises(ValueError, match="Date conversion failed"):
+            getattr(jobs, name)(spark, folder)
+        return
+    df = getattr(jobs, name)(spark, folder)
+    result = duck(folder).execute(reference_sql.statement(name))
     assert df.columns == [c[0] for c in result.description]
     got = sorted((tuple(normal(v) for v in r) for r in df.collect()), key=order_key)
     want = sorted((tuple(normal(v) for v in r) for r in result.fetchall()), key=order_key)
