@@ -72,19 +72,23 @@ def monthly_demand(erp: Erp) -> DataFrame:
 
 
 def job_samples(erp: Erp, before: bool, cutoff: dt.date = TRAINING_CUTOFF,
-                open_completion: dt.date = OPEN_JOB_COMPLETION) -> DataFrame:
+                open_completion: dt.date = OPEN_JOB_COMPLETION, limit: int | None = None) -> DataFrame:
     """Job and material samples created before (``before=True``) or on and after the cutoff.
 
     Every joined row is kept, so samples can repeat. An open job is taken as completed on
-    ``open_completion``, which gives a negative lead time to open jobs created after that date.
+    ``open_completion``, which gives a negative lead time to open jobs created after that date. With
+    ``limit``, only the first ``limit`` samples in creation order are kept, for a quick look.
     """
     rows = job_material_rows(erp)
     created = F.col("CreateDate") < date_lit(cutoff) if before else F.col("CreateDate") >= date_lit(cutoff)
     completion = F.coalesce("JobCompletionDate", date_lit(open_completion))
-    return rows.filter(created).select(
+    samples = rows.filter(created).select(
         "ProductID", "CreateDate", completion.alias("CompletionDate"),
         days_between("CreateDate", completion).alias("LeadTime"),
         F.col("ProdQty").alias("Quantity"), F.col("EstUnitCost").alias("UnitCost"), "JobStatus")
+    if limit is None:
+        return samples
+    return samples.orderBy(*[F.col(c).asc_nulls_first() for c in samples.columns]).limit(limit)
 
 
 def demand_trend(erp: Erp) -> DataFrame:

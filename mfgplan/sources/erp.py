@@ -141,6 +141,24 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, table: str, proper
     return conform(reader.load(), SCHEMAS[name])
 
 
+def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict | None = None,
+                    custom_schema: str | None = None, prepare: str | None = None) -> DataFrame:
+    """Loads the result of a query run by the database, e.g. an aggregation it can do near the data.
+
+    ``custom_schema`` forces column types (``"ProductID STRING, Demand DECIMAL(38,4)"``), so part
+    numbers stay text; ``prepare`` is a prefix such as a ``WITH`` clause for databases that cannot take
+    one inside a sub-query.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("query", query)
+    if custom_schema:
+        reader = reader.option("customSchema", custom_schema)
+    if prepare:
+        reader = reader.option("prepareQuery", prepare)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()
+
+
 def distinct_on_key(df: DataFrame, name: str) -> DataFrame:
     """Keeps one row per business key, which drops exact repeats of a record."""
     return df.dropDuplicates(KEYS[name])

@@ -54,3 +54,10 @@ def test_trend_counts_missing_months_as_zero(spark):
     assert got[(2023, 5)].Avg3Months == 10.0 and got[(2023, 2)].Avg3Months == 10.0
     assert got[(2024, 1)].Avg12Months == (20 + 30 + 40) / 12
     assert got[(2024, 1)].YoYChange == Decimal("30") and got[(2023, 1)].YoYChange == Decimal("10")
+
+
+def test_sample_limit_takes_the_first_samples_in_creation_order(spark):
+    jobs = [job(f"J{i}", created=f"2017-0{i}-01") for i in range(1, 6)]
+    erp = make_erp(spark, jobs, [mtl(j[1], 10, "COMP-001", 1) for j in jobs])
+    got = [r.CreateDate for r in demand.job_samples(erp, True, limit=2).collect()]
+    assert got == [dt.date(2017, 1, 1), dt.date(2017, 2, 1)]
