@@ -213,10 +213,11 @@ def open_demand_summary(erp: Erp, ordered: bool = True) -> DataFrame:
     return demand_summary(erp, SUMMARY_SCOPE, ordered=ordered)
 
 
-def demand_history(erp: Erp) -> DataFrame:
+def demand_history(erp: Erp, ordered: bool = False) -> DataFrame:
     """Demand history over every released manufacturing job, also keyed by unit cost; the input of the
-    weekly forecast. Totals can be zero or negative."""
-    return demand_summary(erp, HISTORY_SCOPE, by_cost=True)
+    weekly forecast. Totals can be zero or negative. The forecast groups it by series, so it is written
+    unordered unless asked, which saves a global sort."""
+    return demand_summary(erp, HISTORY_SCOPE, by_cost=True, ordered=ordered)
 
 
 def open_demand_trailing_years(erp: Erp, as_of: dt.date, years: int = 5) -> DataFrame:
