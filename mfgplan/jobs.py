@@ -159,7 +159,6 @@ def propose_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PLANNING_RUN = "purchase_planning"
-PLANNING_OUTPUTS = ("allocations", "components_to_order", "purchase_targets", "purchase_orders")
 
 
 def purchase_planning_run(spark: SparkSession, data_dir: str) -> DataFrame:

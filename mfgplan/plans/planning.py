@@ -57,7 +57,7 @@ def open_jobs(erp: Erp) -> DataFrame:
     return erp.job_rows(JOB_COLUMNS, job_filter(SHORTAGE_SCOPE))
 
 
-def material_lines(erp: Erp, scope: str, line_filter: Column | None = None) -> DataFrame:
+def material_lines(erp: Erp, scope: str) -> DataFrame:
     """Job material lines of the jobs in ``scope``, with the job's columns and derived quantities.
 
     Columns: Company, JobNum, PartNum (the assembly), RevisionNum, ReqDueDate, RemainingQty, MtlSeq,
@@ -66,8 +66,6 @@ def material_lines(erp: Erp, scope: str, line_filter: Column | None = None) -> D
     jobs = erp.job_rows(JOB_COLUMNS, job_filter(scope)).select(
         "Company", "JobNum", "PartNum", "RevisionNum", "ReqDueDate", remaining().alias("RemainingQty"))
     wanted = outstanding() > 0 if scope in (SHORTAGE_SCOPE, SUMMARY_SCOPE) else None
-    if line_filter is not None:
-        wanted = line_filter if wanted is None else wanted & line_filter
     lines = erp.material_rows(
         ["Company", "JobNum", "MtlSeq", "PartNum", "ReqDate", "RequiredQty", "IssuedQty", "ShippedQty",
          "EstUnitCost"], wanted, cluster=["Company", "JobNum"]

@@ -1,9 +1,9 @@
 """ERP extracts: declared schemas, readers and de-duplicated views of the planning tables.
 
 Extracts can carry exact repeats of a row (a record loaded twice). Every planning job counts such a
-repeat once. Rows that agree on a table's business key are repeats of each other, so the views
-below de-duplicate on that key: the shuffle it needs is on the same columns the following join uses,
-which lets Spark reuse the partitioning instead of shuffling the full row a second time.
+repeat once. Rows that agree on a table's business key are repeats of each other, so a job filters and
+prunes the rows it needs first and then drops repeated rows, hash-partitioned on the columns of the
+join that follows, so that the de-duplication and the join share one shuffle.
 """
 
 from __future__ import annotations
@@ -159,11 +159,6 @@ def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict
     return reader.load()
 
 
-def distinct_on_key(df: DataFrame, name: str) -> DataFrame:
-    """Keeps one row per business key, which drops exact repeats of a record."""
-    return df.dropDuplicates(KEYS[name])
-
-
 def unique_rows(df: DataFrame, name: str, columns: list[str], where: Column | None = None,
                 cluster: list[str] | None = None) -> DataFrame:
     """The ``columns`` of the rows matching ``where``, each record once.
@@ -192,16 +187,6 @@ class Erp:
     po_rel: DataFrame
     supplier_offer: DataFrame
 
-    @property
-    def jobs(self) -> DataFrame:
-        """One row per job."""
-        return distinct_on_key(self.job_head, "job_head")
-
-    @property
-    def materials(self) -> DataFrame:
-        """One row per job material line."""
-        return distinct_on_key(self.job_mtl, "job_mtl")
-
     def job_rows(self, columns: list[str], where: Column | None = None,
                  cluster: list[str] | None = None) -> DataFrame:
         """The given columns of the jobs matching ``where``, each job once (see :func:`unique_rows`)."""
