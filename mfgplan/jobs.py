@@ -497,3 +497,13 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     series = timeseries.monthly_demand_series(demand.monthly_demand(load_erp(spark, data_dir)))
     return forecasting.forecast_backtest(series)
+
+
+def weekly_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out accuracy of the weekly forecast: each series' last twelve grid weeks forecast from the
+    earlier ones, with the weekly forecast's settings."""
+    from mfgplan.plans import forecasting, timeseries
+
+    grid = forecasting.checkpointed(timeseries.weekly_demand_grid(_weekly_series(spark, data_dir)))
+    return forecasting.forecast_backtest(grid, holdout=timeseries.HORIZON, keys=timeseries.SERIES_KEYS,
+                                         unit="Weeks", yearly=True, weekly=True)
