@@ -12,7 +12,8 @@ Layout under a location ``root``::
     root/runs/<run id>/<output name>/...   data written by one run
     root/_commits/<sequence>.json          {"run": <run id>, "outputs": [...]}, newest wins
 
-Older runs stay on storage until an operator prunes them. One writer per location at a time.
+Older runs stay on storage until an operator prunes them. Concurrent runs at one location each
+commit whole; the last commit is current.
 """
 
 from __future__ import annotations
@@ -80,26 +81,29 @@ def current_path(spark: SparkSession, root: str, output: str) -> str | None:
     return f"{run_dir(root, commit['run'])}/{output}"
 
 
-def commit(spark: SparkSession, root: str, run_id: str, outputs: list[str]) -> None:
+def commit(spark: SparkSession, root: str, run_id: str, outputs: list[str], attempts: int = 5) -> None:
     """Makes ``run_id`` current at ``root`` by adding one commit file.
 
     The commit is written under a hidden name and renamed into place, so a reader sees either the
-    whole commit or none of it.
+    whole commit or none of it. If another run took the same sequence number meanwhile, the commit is
+    retried with the next one: each run's data sits in its own folder, so the later commit simply wins.
     """
-    names = _commits(spark, root)
-    sequence = int(names[-1].split(".")[0]) + 1 if names else 1
     body = json.dumps({"run": run_id, "outputs": outputs,
                        "committed": dt.datetime.now(dt.timezone.utc).isoformat()})
     base = f"{root.rstrip('/')}/_commits"
-    fs, tmp = _fs(spark, f"{base}/.{sequence:020d}.{run_id}.tmp")
+    fs, tmp = _fs(spark, f"{base}/.{run_id}.tmp")
     stream = fs.create(tmp, False)
     try:
         stream.write(bytearray(body.encode("utf-8")))
     finally:
         stream.close()
-    final = _path(spark, f"{base}/{sequence:020d}.json")
-    if fs.exists(final) or not fs.rename(tmp, final):
-        raise RuntimeError(f"another run committed at {root} while this one was writing")
+    for _ in range(attempts):
+        names = _commits(spark, root)
+        sequence = int(names[-1].split(".")[0]) + 1 if names else 1
+        final = _path(spark, f"{base}/{sequence:020d}.json")
+        if not fs.exists(final) and fs.rename(tmp, final):
+            return
+    raise RuntimeError(f"could not commit run {run_id} at {root}: other runs kept committing")
 
 
 def write_run(spark: SparkSession, root: str, writers: dict[str, Callable[[str], None]],

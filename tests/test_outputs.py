@@ -63,3 +63,18 @@ def test_replacing_a_table_takes_the_new_definition(spark, tmp_path):
     root = str(tmp_path / "DemandForecast")
     forecasting.replace_table(spark.range(2).withColumn("a", F.lit("x")), root)
     assert forecasting.replace_table(spark.range(1), root).columns == ["id"]
+
+
+def test_commits_from_parallel_runs_each_land_whole(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    root = str(tmp_path / "parallel")
+
+    def run(n):
+        return snapshots.write_run(spark, root, {"data": snapshots.parquet_writer(spark.range(n))})
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        runs = list(pool.map(run, [1, 2, 3]))
+    current = snapshots.current_commit(spark, root)["run"]
+    assert current in runs
+    assert spark.read.parquet(snapshots.current_file(spark, root)).count() == [1, 2, 3][runs.index(current)]
