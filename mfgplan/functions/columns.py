@@ -68,7 +68,17 @@ def parse_test_time(text: str | Column, name: str = "time") -> Column:
                   ).otherwise(parsed)
 
 
+def _second_of_day(ts: Column) -> Column:
+    return F.hour(ts) * F.lit(3600) + F.minute(ts) * F.lit(60) + F.second(ts)
+
+
 def minutes_between(start: str | Column, end: str | Column) -> Column:
-    """Signed, fractional minutes from ``start`` to ``end``; null if either is null."""
-    seconds = F.timestamp_diff("SECOND", col(start), col(end))
+    """Signed, fractional minutes from ``start`` to ``end`` (times without zone); null if either is null.
+
+    Counted from calendar days and seconds of the day, so no time zone, and no daylight-saving shift of
+    the session's zone, enters the difference.
+    """
+    a, b = col(start), col(end)
+    seconds = (F.datediff(F.to_date(b), F.to_date(a)).cast(T.LongType()) * F.lit(86400)
+               + _second_of_day(b) - _second_of_day(a))
     return seconds.cast(T.DoubleType()) / F.lit(60.0)

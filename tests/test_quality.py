@@ -39,3 +39,15 @@ def test_bad_time_text_stops_the_job(spark):
     prepared = runs(spark, [("A", "RF", "Pass", "1/5/2024 3:04:05 PM", "yesterday at noon")])
     with pytest.raises(Exception, match="yesterday at noon|CANNOT_PARSE"):
         prepared.collect()
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    rows = [("A", "RF", "Pass", "3/10/2024 1:30:00 AM", "3/10/2024 3:30:00 AM"),
+            ("A", "RF", "Pass", "11/3/2024 1:30:00 AM", "11/3/2024 1:45:00 AM")]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r.TestDuration_Minutes for r in runs(spark, rows).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [120.0, 15.0]
