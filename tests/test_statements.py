@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from mfgplan import jobs
-from mfgplan.plans import reference_sql
+from mfgplan.plans import statements
 
 TABLES = ["job_head", "job_mtl", "part_qty", "po_detail", "po_rel", "supplier_offer", "test_runs"]
 # The sample extract, and a small copy of it with nulls, repeated rows and repeated keys.
@@ -38,7 +38,7 @@ def order_key(row):
 
 
 @pytest.mark.parametrize("extract", EXTRACTS)
-@pytest.mark.parametrize("name", reference_sql.available())
+@pytest.mark.parametrize("name", statements.available())
 def test_job_matches_its_statement(spark, data_root, name, extract):
     folder = os.path.join(data_root, extract)
     if extract == "odd" and name in STOPS_ON_ODD:
@@ -46,7 +46,7 @@ def test_job_matches_its_statement(spark, data_root, name, extract):
             getattr(jobs, name)(spark, folder)
         return
     df = getattr(jobs, name)(spark, folder)
-    result = duck(folder).execute(reference_sql.statement(name))
+    result = duck(folder).execute(statements.statement(name))
     assert df.columns == [c[0] for c in result.description]
     got = sorted((tuple(normal(v) for v in r) for r in df.collect()), key=order_key)
     want = sorted((tuple(normal(v) for v in r) for r in result.fetchall()), key=order_key)
