@@ -21,10 +21,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mfgplan.plans import allocation, demand, planning, quality
+from mfgplan.plans import allocation, demand, forecasting, models, planning, quality, timeseries
 from mfgplan.session import dataset_space
 from mfgplan.sources import snapshots
 from mfgplan.sources.erp import Erp, load_erp, read_test_runs
+from mfgplan.streaming import product_tests
 
 
 def _date_setting(spark: SparkSession, key: str, default: dt.date | None) -> dt.date | None:
@@ -103,12 +104,10 @@ DEMAND_HISTORY_FILE = "demand_history"
 
 def demand_history_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the demand history file the weekly forecast reads, and returns its rows."""
-    from mfgplan.plans.timeseries import DEMAND_HISTORY_SCHEMA, read_demand_history
-
     history = planning.demand_history(load_erp(spark, data_dir))
     root = output_root(spark, data_dir, DEMAND_HISTORY_FILE)
-    snapshots.replace_csv(history.select(*DEMAND_HISTORY_SCHEMA.fieldNames()), root)
-    return read_demand_history(spark, snapshots.current_file(spark, root))
+    snapshots.replace_csv(history.select(*timeseries.DEMAND_HISTORY_SCHEMA.fieldNames()), root)
+    return timeseries.read_demand_history(spark, snapshots.current_file(spark, root))
 
 
 # Demand by month and model samples
@@ -207,13 +206,11 @@ def test_duration_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 # Demand series for forecasting
 
 def monthly_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    from mfgplan.plans import timeseries
 
     return timeseries.monthly_demand_series(demand.monthly_demand(load_erp(spark, data_dir)))
 
 
 def monthly_forecast_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    from mfgplan.plans import timeseries
 
     series = timeseries.monthly_demand_series(demand.monthly_demand(load_erp(spark, data_dir)))
     return timeseries.monthly_forecast_dates(series)
@@ -221,8 +218,6 @@ def monthly_forecast_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the demand history file, then reads the series back from it as the weekly forecast does."""
-    from mfgplan.plans import timeseries
-
     return timeseries.weekly_remaining_series(demand_history_extract(spark, data_dir))
 
 
@@ -231,13 +226,11 @@ def weekly_remaining_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_demand_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    from mfgplan.plans import timeseries
 
     return timeseries.weekly_demand_grid(_weekly_series(spark, data_dir))
 
 
 def weekly_forecast_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    from mfgplan.plans import timeseries
 
     return timeseries.weekly_forecast_dates(timeseries.weekly_demand_grid(_weekly_series(spark, data_dir)))
 
@@ -251,7 +244,6 @@ MONTHLY_FORECAST_TABLE = "tables/DemandForecast"
 
 
 def _monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from mfgplan.plans import forecasting, timeseries
 
     series = timeseries.monthly_demand_series(demand.monthly_demand(load_erp(spark, data_dir)))
     return forecasting.forecast_monthly(series)
@@ -259,32 +251,25 @@ def _monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly demand forecast per component, written as the demand forecast file."""
-    from mfgplan.plans.forecasting import MONTHLY_FORECAST
-    from mfgplan.plans.timeseries import read_headed_csv
-
-    forecast = _monthly_forecast(spark, data_dir).select(*MONTHLY_FORECAST.fieldNames())
+    forecast = _monthly_forecast(spark, data_dir).select(*forecasting.MONTHLY_FORECAST.fieldNames())
     root = output_root(spark, data_dir, DEMAND_FORECAST_FILE)
     snapshots.replace_csv(forecast, root)
-    return read_headed_csv(spark, snapshots.current_file(spark, root), MONTHLY_FORECAST)
+    return timeseries.read_headed_csv(spark, snapshots.current_file(spark, root), forecasting.MONTHLY_FORECAST)
 
 
 def publish_monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replaces the monthly forecast table itself with the current forecast."""
-    from mfgplan.plans import forecasting
-
     forecast = _monthly_forecast(spark, data_dir).select(*forecasting.MONTHLY_FORECAST.fieldNames())
     return forecasting.replace_table(forecast, output_root(spark, data_dir, MONTHLY_FORECAST_TABLE))
 
 
 def forecast_purchase_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    from mfgplan.plans import forecasting
 
     return forecasting.purchase_budget(_monthly_forecast(spark, data_dir))
 
 
 def _weekly_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Series, grid and raw fits of the weekly forecast, read from a freshly written demand history file."""
-    from mfgplan.plans import forecasting, timeseries
 
     series = _weekly_series(spark, data_dir)
     grid = forecasting.checkpointed(timeseries.weekly_demand_grid(series))
@@ -293,8 +278,6 @@ def _weekly_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def forecast_weekly_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve-week forecast per series, written as the forecast result file."""
-    from mfgplan.plans import forecasting
-
     _, _, fitted = _weekly_fit(spark, data_dir)
     root = output_root(spark, data_dir, FORECAST_RESULT_FILE)
     snapshots.replace_csv(forecasting.weekly_forecast_rows(fitted), root)
@@ -302,7 +285,6 @@ def forecast_weekly_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_series_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    from mfgplan.plans import forecasting
 
     series, grid, fitted = _weekly_fit(spark, data_dir)
     return forecasting.weekly_series_status(series, grid, fitted)
@@ -310,8 +292,6 @@ def weekly_series_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_demand_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the forecast result file to the forecast table; returns the table's rows."""
-    from mfgplan.plans import forecasting
-
     forecast_weekly_remaining(spark, data_dir)
     result = forecasting.read_weekly_forecast(
         spark, snapshots.current_file(spark, output_root(spark, data_dir, FORECAST_RESULT_FILE)))
@@ -337,21 +317,18 @@ def _train_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_quantity_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
-    from mfgplan.plans import models
 
     samples = _train_samples(spark, data_dir)
     return models.label_codes(models.quantity_preparation().fit(samples))
 
 
 def quantity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    from mfgplan.plans import models
 
     samples = _train_samples(spark, data_dir)
     return models.quantity_features(samples, models.quantity_preparation().fit(samples))
 
 
 def _train_and_save_quantity(spark: SparkSession, data_dir: str):
-    from mfgplan.plans import models
 
     training = models.train_quantity_model(_train_samples(spark, data_dir))
     models.save_model(training, output_root(spark, data_dir, QUANTITY_MODEL))
@@ -368,21 +345,17 @@ def quantity_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    from mfgplan.plans import models
-    from mfgplan.plans.timeseries import read_headed_csv
 
     model = models.load_model(output_root(spark, data_dir, QUANTITY_MODEL))
     samples = demand.job_samples(load_erp(spark, data_dir), False, training_cutoff(spark), open_completion(spark))
     scored = models.predict_quantity(model, samples)
     root = output_root(spark, data_dir, QUANTITY_PREDICTIONS)
     snapshots.replace_csv(scored, root)
-    return read_headed_csv(spark, snapshots.current_file(spark, root), scored.schema)
+    return timeseries.read_headed_csv(spark, snapshots.current_file(spark, root), scored.schema)
 
 
 def predict_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores jobs from the cutoff with the saved model (trained first if none is saved yet)."""
-    from mfgplan.plans import models
-
     try:
         models.load_model(output_root(spark, data_dir, QUANTITY_MODEL))
     except FileNotFoundError:
@@ -406,21 +379,18 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_duration_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
-    from mfgplan.plans import models
 
     runs = _runs(spark, data_dir)
     return models.label_codes(models.duration_preparation().fit(runs), runs)
 
 
 def duration_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    from mfgplan.plans import models
 
     runs = _runs(spark, data_dir)
     return models.duration_features(runs, models.duration_preparation().fit(runs))
 
 
 def _train_and_save_duration(spark: SparkSession, data_dir: str):
-    from mfgplan.plans import models
 
     training = models.train_duration_model(_runs(spark, data_dir))
     models.save_model(training, output_root(spark, data_dir, DURATION_MODEL))
@@ -435,7 +405,6 @@ def train_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    from mfgplan.plans import models
 
     model = models.load_model(output_root(spark, data_dir, DURATION_MODEL))
     return models.predict_duration(model, models.duration_combinations(_runs(spark, data_dir)))
@@ -443,8 +412,6 @@ def _score_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted duration of every seen combination, from the saved model (trained first if none)."""
-    from mfgplan.plans import models
-
     try:
         models.load_model(output_root(spark, data_dir, DURATION_MODEL))
     except FileNotFoundError:
@@ -466,10 +433,8 @@ TEST_RUN_STREAM = "streams/test_runs"
 def test_runs_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads the test log as a stream and appends parsed runs to the prepared-runs table; rerunning
     resumes from the saved progress. Returns the table."""
-    from mfgplan.streaming import test_runs
-
     root = output_root(spark, data_dir, TEST_RUN_STREAM)
-    query = test_runs.start_ingest(spark, data_dir, f"{root}/prepared", f"{root}/_checkpoints/prepared",
+    query = product_tests.start_ingest(spark, data_dir, f"{root}/prepared", f"{root}/_checkpoints/prepared",
                                    files="test_runs.parquet")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/prepared")
@@ -477,13 +442,11 @@ def test_runs_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def test_duration_stream_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps the monthly duration distribution current while the test log is read as a stream."""
-    from mfgplan.streaming import test_runs
-
     root = output_root(spark, data_dir, TEST_RUN_STREAM)
-    query = test_runs.start_monthly_distribution(spark, data_dir, f"{root}/monthly", f"{root}/_checkpoints/monthly",
+    query = product_tests.start_monthly_distribution(spark, data_dir, f"{root}/monthly", f"{root}/_checkpoints/monthly",
                                                  files="test_runs.parquet")
     query.awaitTermination()
-    return test_runs.read_distribution(spark, f"{root}/monthly")
+    return product_tests.read_distribution(spark, f"{root}/monthly")
 
 
 def supply_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -493,8 +456,6 @@ def supply_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of the monthly forecast: each product's last three months forecast from the rest."""
-    from mfgplan.plans import forecasting, timeseries
-
     series = timeseries.monthly_demand_series(demand.monthly_demand(load_erp(spark, data_dir)))
     return forecasting.forecast_backtest(series)
 
@@ -502,8 +463,6 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of the weekly forecast: each series' last twelve grid weeks forecast from the
     earlier ones, with the weekly forecast's settings."""
-    from mfgplan.plans import forecasting, timeseries
-
     grid = forecasting.checkpointed(timeseries.weekly_demand_grid(_weekly_series(spark, data_dir)))
     return forecasting.forecast_backtest(grid, holdout=timeseries.HORIZON, keys=timeseries.SERIES_KEYS,
                                          unit="Weeks", yearly=True, weekly=True)

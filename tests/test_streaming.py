@@ -2,7 +2,7 @@ import os
 
 from mfgplan.plans import quality
 from mfgplan.sources.erp import TEST_RUNS
-from mfgplan.streaming import test_runs as streams
+from mfgplan.streaming import product_tests as streams
 
 
 def write_log(spark, folder, name, rows):
