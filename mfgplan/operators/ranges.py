@@ -51,6 +51,15 @@ def overlapping_ranks(demand: DataFrame, supply: DataFrame, keys: Sequence[str])
     return from_demand.unionByName(from_supply).distinct()
 
 
+def fill_ranges(d: DataFrame, s: DataFrame, keys: Sequence[str], alloc: str = "AllocQty") -> DataFrame:
+    """Allocations between demand ranges ``d`` and supply ranges ``s`` (from :func:`cumulative_ranges`
+    with prefixes "d" and "s"): every demand and supply column and ``alloc`` > 0."""
+    pairs = overlapping_ranks(d, s, keys)
+    joined = null_safe_join(null_safe_join(pairs, d, [*keys, "d_rank"]), s, [*keys, "s_rank"])
+    amount = F.least("d_hi", "s_hi") - F.greatest("d_lo", "s_lo")
+    return joined.withColumn(alloc, amount).filter(F.col(alloc) > 0)
+
+
 def fill_in_order(demand: DataFrame, supply: DataFrame, keys: Sequence[str], demand_order: Sequence[Column],
                   supply_order: Sequence[Column], demand_qty: str, supply_qty: str,
                   alloc: str = "AllocQty") -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -61,7 +70,4 @@ def fill_in_order(demand: DataFrame, supply: DataFrame, keys: Sequence[str], dem
     """
     d = cumulative_ranges(demand, keys, demand_order, demand_qty, "d")
     s = cumulative_ranges(supply, keys, supply_order, supply_qty, "s")
-    pairs = overlapping_ranks(d, s, keys)
-    joined = null_safe_join(null_safe_join(pairs, d, [*keys, "d_rank"]), s, [*keys, "s_rank"])
-    amount = F.least("d_hi", "s_hi") - F.greatest("d_lo", "s_lo")
-    return joined.withColumn(alloc, amount).filter(F.col(alloc) > 0), d, s
+    return fill_ranges(d, s, keys, alloc), d, s

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mfgplan.functions.columns import QTY_SUM
-from mfgplan.operators.ranges import fill_in_order
+from mfgplan.operators.ranges import cumulative_ranges, fill_ranges
 from mfgplan.operators.scan import null_safe_join
 from mfgplan.plans.planning import ongoing_job_supply, open_material_requirements, open_po_supply, stock_on_hand
 from mfgplan.sources.erp import Erp
@@ -73,9 +73,15 @@ class SupplyPlan:
 
 
 def plan_supply(erp: Erp) -> SupplyPlan:
-    demand = open_material_requirements(erp)
-    supply = supply_items(erp).join(demand.select(*KEYS).distinct(), KEYS, "left_semi")
-    allocated, d, s = fill_in_order(demand, supply, KEYS, demand_order(), supply_order(), "NeedQty", "SupplyQty")
+    """Allocates the supply of every company and component to its open requirements in order.
+
+    The demand ranges are computed (and checkpointed) first; supply is then limited to the components
+    that have demand, read from those ranges rather than by joining the requirements again.
+    """
+    d = cumulative_ranges(open_material_requirements(erp), KEYS, demand_order(), "NeedQty", "d")
+    supply = supply_items(erp).join(d.select(*KEYS).distinct(), KEYS, "left_semi")
+    s = cumulative_ranges(supply, KEYS, supply_order(), "SupplyQty", "s")
+    allocated = fill_ranges(d, s, KEYS)
     allocations = allocated.select(
         "Company", "JobNum", "MtlSeq", "PartNum", "ReqDate", "SourceType", "SourceRef", "ReceiptDate",
         F.col("AllocQty").cast(QTY_SUM).alias("AllocQty"),
