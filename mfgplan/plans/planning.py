@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mfgplan.functions.columns import QTY_SUM, qty
-from mfgplan.operators.scan import trailing_rows
+from mfgplan.operators.scan import null_safe_join, running_sums, trailing_rows
 from mfgplan.sources.erp import Erp
 
 # Which jobs each report admits.
@@ -132,26 +132,52 @@ def material_shortages(erp: Erp) -> DataFrame:
     """The shortage report: one row per open material line and release bucket whose outstanding need
     exceeds stock (counted once per release row of the bucket) plus the bucket's quantity.
 
+    Only the short (line, bucket) pairs are ever formed. The buckets of each company and component are
+    ranked by the quantity they make available; merging lines (by need) and buckets (by availability)
+    of a component in one running count tells each line how many buckets fall short of it, m; the
+    line's ranks 1..m then meet those buckets in an equi-join on (company, component, rank), which is
+    unique on the bucket side. Both counts use the range-partitioned scan, so a component that sits on
+    a large share of the lines is spread over many tasks.
+
     Ordered by job due date, job and material sequence.
     """
-    lines = material_lines(erp, SHORTAGE_SCOPE)
+    keys = ["Company", "MtlPartNum"]
+    lines = material_lines(erp, SHORTAGE_SCOPE).withColumn("RequiredQty", qty("RequiredQty"))
     stock = stock_on_hand(erp).select("Company", F.col("PartNum").alias("MtlPartNum"),
                                       F.col("OnHandQty").alias("Stock"))
     buckets = release_buckets(erp).select("Company", F.col("PartNum").alias("MtlPartNum"),
                                           F.col("PromiseDt").alias("BucketDate"),
                                           F.col("RelQty").alias("BucketQty"), "Releases")
-    rows = (lines.join(stock, ["Company", "MtlPartNum"], "left")
-            .join(buckets, ["Company", "MtlPartNum"], "left"))
-    on_hand = F.coalesce("Stock", F.lit(0)).cast(QTY_SUM) * F.coalesce("Releases", F.lit(1))
-    available = (on_hand + F.coalesce("BucketQty", F.lit(0))).cast(QTY_SUM)
+    # Every component with open lines has its buckets; one without open PO lines has the single
+    # bucket (no date, no quantity) counting its stock once.
+    needed = lines.select(*keys).distinct()
+    available = (F.coalesce("Stock", F.lit(0)).cast(QTY_SUM) * F.coalesce("Releases", F.lit(1))
+                 + F.coalesce("BucketQty", F.lit(0))).cast(QTY_SUM)
+    supply = (needed.join(buckets, keys, "left").join(stock, keys, "left")
+              .select(*keys, "BucketDate", "BucketQty", available.alias("AvailableQty")))
+    ranked = running_sums(supply, keys, [F.col("AvailableQty").asc(), F.col("BucketDate").asc_nulls_first(),
+                                         F.col("BucketQty").asc_nulls_first()], {"Rank": F.lit(1)})
+    # At equal quantities a line sorts before a bucket, so a bucket exactly meeting the need is not short.
+    events = (lines.select(*keys, F.col("RequiredQty").alias("_pos"), F.lit(0).alias("_kind"),
+                           "JobNum", "MtlSeq", F.col("Company").alias("_co"))
+              .unionByName(ranked.select(*keys, F.col("AvailableQty").alias("_pos"), F.lit(1).alias("_kind"),
+                                         F.lit(None).cast("string").alias("JobNum"),
+                                         F.lit(None).cast("int").alias("MtlSeq"),
+                                         F.lit(None).cast("string").alias("_co"))))
+    counted = running_sums(events, keys, [F.col("_pos").asc(), F.col("_kind").asc(), F.col("JobNum").asc(),
+                                          F.col("MtlSeq").asc()],
+                           {"_short": F.when(F.col("_kind") == 1, F.lit(1)).otherwise(F.lit(0))})
+    short_counts = counted.filter((F.col("_kind") == 0) & (F.col("_short") > 0)).select(
+        "Company", "JobNum", "MtlSeq", "_short")
+    pairs = (lines.join(short_counts, ["Company", "JobNum", "MtlSeq"])
+             .withColumn("Rank", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_short")))))
+    rows = null_safe_join(pairs, ranked.select(*keys, "Rank", "BucketDate", "AvailableQty"), [*keys, "Rank"])
     report = rows.select(
         "Company", "JobNum", "PartNum", "RevisionNum", "ReqDueDate", qty("RemainingQty").alias("RemainingQty"),
-        "MtlSeq", "MtlPartNum", "ReqDate",
-        F.coalesce("BucketDate", F.date_sub("ReqDate", 2)).alias("PromiseDt"),
-        qty("RequiredQty").alias("RequiredQty"), available.alias("AvailableQty"),
-    ).withColumn("ShortQty", (F.col("RequiredQty") - F.col("AvailableQty")).cast(QTY_SUM))
-    return (report.filter(F.col("ShortQty") > 0)
-            .orderBy("ReqDueDate", "JobNum", "MtlSeq", "Company", "PromiseDt", "AvailableQty")
+        "MtlSeq", "MtlPartNum", "ReqDate", F.coalesce("BucketDate", F.date_sub("ReqDate", 2)).alias("PromiseDt"),
+        "RequiredQty", "AvailableQty",
+        (F.col("RequiredQty") - F.col("AvailableQty")).cast(QTY_SUM).alias("ShortQty"))
+    return (report.orderBy("ReqDueDate", "JobNum", "MtlSeq", "Company", "PromiseDt", "AvailableQty")
             .drop("Company"))
 
 

@@ -29,7 +29,7 @@ def test_relational_jobs_pair_nothing_and_run_no_python(spark, extract, name):
 
 
 def test_filters_and_columns_reach_the_scans(spark, extract):
-    text = plan_text(jobs.material_shortages(spark, extract))
+    text = plan_text(jobs.open_demand_summary(spark, extract))
     assert "EqualTo(OpenLine,true)" in text and "EqualTo(OpenRelease,true)" in text
     assert "ReadSchema: struct<Company:string,PONum:bigint,POLine:int,PartNum:string,OpenLine:boolean>" in text
     jobs_scan = next(line for line in text.splitlines() if "job_head" in line and "Scan" in line)
