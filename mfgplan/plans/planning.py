@@ -137,7 +137,8 @@ def material_shortages(erp: Erp) -> DataFrame:
     of a component in one running count tells each line how many buckets fall short of it, m; the
     line's ranks 1..m then meet those buckets in an equi-join on (company, component, rank), which is
     unique on the bucket side. Both counts use the range-partitioned scan, so a component that sits on
-    a large share of the lines is spread over many tasks.
+    a large share of the lines is spread over many tasks; building the report runs those two scans,
+    whose inputs are checkpointed.
 
     Ordered by job due date, job and material sequence.
     """
@@ -158,12 +159,10 @@ def material_shortages(erp: Erp) -> DataFrame:
     ranked = running_sums(supply, keys, [F.col("AvailableQty").asc(), F.col("BucketDate").asc_nulls_first(),
                                          F.col("BucketQty").asc_nulls_first()], {"Rank": F.lit(1)})
     # At equal quantities a line sorts before a bucket, so a bucket exactly meeting the need is not short.
-    events = (lines.select(*keys, F.col("RequiredQty").alias("_pos"), F.lit(0).alias("_kind"),
-                           "JobNum", "MtlSeq", F.col("Company").alias("_co"))
+    events = (lines.select(*keys, F.col("RequiredQty").alias("_pos"), F.lit(0).alias("_kind"), "JobNum", "MtlSeq")
               .unionByName(ranked.select(*keys, F.col("AvailableQty").alias("_pos"), F.lit(1).alias("_kind"),
                                          F.lit(None).cast("string").alias("JobNum"),
-                                         F.lit(None).cast("int").alias("MtlSeq"),
-                                         F.lit(None).cast("string").alias("_co"))))
+                                         F.lit(None).cast("int").alias("MtlSeq"))))
     counted = running_sums(events, keys, [F.col("_pos").asc(), F.col("_kind").asc(), F.col("JobNum").asc(),
                                           F.col("MtlSeq").asc()],
                            {"_short": F.when(F.col("_kind") == 1, F.lit(1)).otherwise(F.lit(0))})
