@@ -139,7 +139,14 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
 def keep_good(docs: DataFrame, text_column: str = "text",
               thresholds: Sequence[Threshold] = DEFAULT_THRESHOLDS) -> DataFrame:
-    """The documents that pass every rule, with their columns as they came."""
+    """The documents that pass every rule, with their columns as they came.
+
+    The numbers of judged and kept documents are observed metrics named ``quality``. Observing also keeps the
+    optimiser from moving the verdict below the projections it is built from, where it would be spelled
+    out anew for every use of a word or line.
+    """
     number = unused_name(docs, "number")
     judged = judge(docs.withColumn(number, F.lit(0)), number, text_column, thresholds, keep=docs.columns)
-    return judged.filter("kept").select("row.*")
+    counted = judged.select("row", "kept").observe("quality", F.count("*").alias("judged"),
+                                                   F.count_if("kept").alias("kept_documents"))
+    return counted.filter("kept").select("row.*")
