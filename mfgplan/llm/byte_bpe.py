@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mfgplan.llm.vocabulary import PIECE, looked_up, shared_cache
+from mfgplan.llm.vocabulary import PIECE, looked_up, shared_cache, small_batches
 
 # Contractions, words, numbers and other signs with a space before them, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -158,7 +158,7 @@ def encode(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id", text_co
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(classes, read_ranks(content.value))
         cache = shared_cache("ids", content.value, pattern)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = (t.as_py() for t in batch.column(1))
             ids = [b"".join(map(known.__getitem__, pieces))
                    for pieces, known in looked_up(texts, PIECE.findall, encoder, cache)]

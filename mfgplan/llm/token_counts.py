@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mfgplan.llm.vocabulary import PIECE, library_tokenizer, looked_up, shared_cache
+from mfgplan.llm.vocabulary import PIECE, library_tokenizer, looked_up, shared_cache, small_batches
 
 TOKEN_LIMIT = 1024
 
@@ -55,7 +55,7 @@ def count_tokens(docs: DataFrame, tokenizer: bytes, id_column: str = "doc_id", t
         def sizes(pieces: list[str]) -> list[int]:
             return [len(e) for e in library.encode_batch_fast(pieces, add_special_tokens=False)]
 
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = (t.as_py() for t in batch.column(1))
             counts = [sum(times * known[piece] for piece, times in Counter(pieces).items())
                       for pieces, known in looked_up(texts, split, sizes, cache)]

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mfgplan.llm.frames import materialise
-from mfgplan.llm.vocabulary import WORD, library_tokenizer, looked_up, shared_cache
+from mfgplan.llm.vocabulary import WORD, library_tokenizer, looked_up, shared_cache, small_batches
 
 _NO_ID = -(1 << 63)
 # Ids handed on at once when reading.
@@ -60,7 +60,7 @@ def write_token_files(docs: DataFrame, tokenizer: bytes, folder: str, end_id: in
         store, path = fs.FileSystem.from_uri(file)
         documents = tokens = 0
         with store.open_output_stream(f"{path}.ids") as data, store.open_output_stream(f"{path}.index") as index:
-            for batch in batches:
+            for batch in small_batches(batches):
                 doc_ids = batch.column(0).fill_null(_NO_ID).to_numpy()
                 texts = (t.as_py() for t in batch.column(1))
                 sizes = []

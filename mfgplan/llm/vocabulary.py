@@ -14,14 +14,16 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import Any
 
+import pyarrow as pa
+
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(rf" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 WORD = re.compile(rf"[^{WHITE_SPACE}]+")
 
 # Pieces kept per Python worker, and characters of text looked up in one step.
-CACHED_PIECES = 400_000
-_STEP_CHARS = 1 << 20
+CACHED_PIECES = 250_000
+_STEP_CHARS = 1 << 18
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
@@ -51,6 +53,13 @@ def shared_cache(*key: bytes | str) -> dict[str, Any]:
     return _CACHES.setdefault(hashlib.sha256(parts).hexdigest(), {})
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so what a task makes of one batch stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def in_steps(texts: Iterable[str]) -> Iterator[list[str]]:
     """Texts in groups of about ``_STEP_CHARS`` characters."""
     group: list[str] = []
