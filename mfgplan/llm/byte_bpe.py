@@ -32,6 +32,9 @@ from mfgplan.llm.vocabulary import PIECE, looked_up, shared_cache, small_batches
 # Contractions, words, numbers and other signs with a space before them, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Words whose ids a Python worker keeps.
+KNOWN_WORDS = 300_000
+
 
 @lru_cache(maxsize=2)
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -100,17 +103,20 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
     return found
 
 
-def _encoder(pattern: str, ranks: dict[bytes, int]) -> Callable[[list[str]], list[bytes]]:
-    """Encodes pieces of text to little-endian 32-bit ids: each match of the pattern is a word; a word that is
-    itself a token needs no merges."""
+def _encoder(pattern: str, ranks: dict[bytes, int], known: dict[bytes, bytes]) -> Callable[[list[str]], list[bytes]]:
+    """Encodes pieces of text to little-endian 32-bit ids: each match of the pattern is a word, and a word that is
+    itself a token needs no merges. ``known`` keeps the ids of words met before."""
     split = regex.compile(pattern, regex.V1).findall
 
     def encode(pieces: list[str]) -> list[bytes]:
         matches = [[m.encode() for m in split(piece)] for piece in pieces]
-        words = list({m for own in matches for m in own if m not in ranks})
-        ids = dict(zip(words, replay_merges(words, ranks)))
-        return [np.array([i for m in own for i in (ids[m] if m in ids else (ranks[m],))], "<u4").tobytes()
-                for own in matches]
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        new = {m for own in matches for m in own if m not in known}
+        merged = [m for m in new if m not in ranks]
+        known.update((m, ranks[m].to_bytes(4, "little")) for m in new.difference(merged))
+        known.update((m, np.array(ids, "<u4").tobytes()) for m, ids in zip(merged, replay_merges(merged, ranks)))
+        return [b"".join([known[m] for m in own]) for own in matches]
 
     return encode
 
@@ -156,7 +162,7 @@ def encode(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id", text_co
     classes = library_classes(pattern)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(classes, read_ranks(content.value))
+        encoder = _encoder(classes, read_ranks(content.value), shared_cache("merged", content.value, pattern))
         cache = shared_cache("ids", content.value, pattern)
         for batch in small_batches(batches):
             texts = (t.as_py() for t in batch.column(1))

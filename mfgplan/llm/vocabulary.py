@@ -44,10 +44,10 @@ def library_tokenizer(content: bytes) -> Any:
     return tokenizer
 
 
-_CACHES: dict[str, dict[str, Any]] = {}
+_CACHES: dict[str, dict[Any, Any]] = {}
 
 
-def shared_cache(*key: bytes | str) -> dict[str, Any]:
+def shared_cache(*key: bytes | str) -> dict[Any, Any]:
     """A cache that lives as long as the Python worker, so later tasks profit from earlier ones."""
     parts = b"\0".join(k if isinstance(k, bytes) else k.encode() for k in key)
     return _CACHES.setdefault(hashlib.sha256(parts).hexdigest(), {})
