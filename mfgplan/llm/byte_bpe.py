@@ -15,7 +15,6 @@ Null and empty texts have no ids. Repeated rows are encoded each. An empty table
 from __future__ import annotations
 
 import base64
-from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -53,60 +52,79 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[p] for p in parts]
 
 
-def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
-    """Token ids of each word, found for all words together by applying the merges in rank order."""
-    parts: list[bytes] = []
-    starts = []
-    for word in words:
-        starts.append(len(parts))
-        parts.extend(word[i:i + 1] for i in range(len(word)))
-        parts.append(b"")  # ends the word: no listed string is joined across it
-    after = list(range(1, len(parts) + 1))
-    before = list(range(-1, len(parts) - 1))
-    places: dict[int, list[int]] = {}
-    for i in range(len(parts) - 1):
-        if parts[i] and parts[i + 1] and (rank := ranks.get(parts[i] + parts[i + 1])) is not None:
-            places.setdefault(rank, []).append(i)
+class MergeTable:
+    """The merges of a rank file as pairs of token ids: ``pairs`` leads from two neighbouring ids (the left one
+    shifted by 32 bits) to the id they merge into; ``first`` has the same for single bytes, or -1."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks = ranks
+        self.byte_ids = np.array([ranks[bytes([i])] for i in range(256)])
+        self.pairs = {(ranks[token[:i]] << 32) | ranks[token[i:]]: rank for token, rank in ranks.items()
+                      for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
+        self.first = np.array([ranks.get(bytes([i, j]), -1) for i in range(256) for j in range(256)])
+
+
+@lru_cache(maxsize=2)
+def merge_table(content: bytes) -> MergeTable:
+    return MergeTable(read_ranks(content))
+
+
+def replay_merges(words: list[bytes], table: MergeTable) -> list[bytes]:
+    """Token ids of each word (little-endian, 32 bits), found for all words together by applying the merges in
+    rank order."""
+    if not words:
+        return []
+    chars = np.frombuffer(b"\0".join([*words, b""]), np.uint8)
+    ends = np.cumsum([len(w) + 1 for w in words]) - 1
+    first_ids = table.byte_ids[chars]
+    first_ids[ends] = -1  # no pair reaches across the end of a word
+    ranks = table.first[chars[:-1].astype(np.int64) << 8 | chars[1:]]
+    ranks[ends[:-1]] = ranks[ends - 1] = -1
+    # The inverted index: every rank with the places of its pair, from left to right.
+    order = np.argsort(ranks, kind="stable")
+    order = order[np.searchsorted(ranks[order], 0):]
+    present, starts = np.unique(ranks[order], return_index=True)
+    at = order.tolist()
+    places = {rank: at[a:b] for rank, a, b in zip(present.tolist(), starts.tolist(), [*starts[1:].tolist(), len(at)])}
     queue = sorted(places)
+    ids = first_ids.tolist()
+    after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+    merge = table.pairs.get
     again = set()  # words where a merge made a pair of a lower rank, which has to come before the rest
     while queue:
         rank = heappop(queue)
-        merged = b""
-        for i in sorted(places.pop(rank, ())):
+        for i in sorted(places.pop(rank)):
             j = after[i]
-            if not parts[i] or not parts[j] or ranks.get(joined := parts[i] + parts[j]) != rank:
+            if ids[i] < 0 or ids[j] < 0 or merge(ids[i] << 32 | ids[j]) != rank:
                 continue  # an earlier merge took one of the two
-            merged = joined
-            parts[i], parts[j] = merged, b""
+            ids[i], ids[j] = rank, -2
             after[i] = k = after[j]
             before[k] = i
             h = before[i]
-            for left, right in ((h, i), (i, k)):
-                if left >= 0 and parts[left] and parts[right]:
-                    made = ranks.get(parts[left] + parts[right])
-                    if made is not None:
-                        if made < rank:
-                            again.add(bisect_right(starts, i) - 1)
-                        if made not in places:
-                            places[made] = []
-                            heappush(queue, made)
+            for left, pair in ((h, ids[h] << 32 | rank if h >= 0 and ids[h] >= 0 else -1),
+                               (i, rank << 32 | ids[k] if ids[k] >= 0 else -1)):
+                made = merge(pair)
+                if made is not None:
+                    if made < rank:
+                        again.add(int(np.searchsorted(ends, i)))
+                    if made in places:
                         places[made].append(left)
-    found = []
-    for number, start in enumerate(starts):
-        ids, i = [], start
-        while parts[i]:
-            ids.append(ranks[parts[i]])
-            i = after[i]
-        found.append(ids)
+                    else:
+                        places[made] = [left]
+                        heappush(queue, made)
+    merged = np.array(ids)
+    sizes = np.cumsum(merged >= 0)[ends].tolist()
+    flat = merged[merged >= 0].astype("<u4").tobytes()
+    found = [flat[4 * a:4 * b] for a, b in zip([0, *sizes], sizes)]
     for number in again:
-        found[number] = merge_word(words[number], ranks)
+        found[number] = np.array(merge_word(words[number], table.ranks), "<u4").tobytes()
     return found
 
 
-def _encoder(pattern: str, ranks: dict[bytes, int], known: dict[bytes, bytes]) -> Callable[[list[str]], list[bytes]]:
+def _encoder(pattern: str, table: MergeTable, known: dict[bytes, bytes]) -> Callable[[list[str]], list[bytes]]:
     """Encodes pieces of text to little-endian 32-bit ids: each match of the pattern is a word, and a word that is
     itself a token needs no merges. ``known`` keeps the ids of words met before."""
-    split = regex.compile(pattern, regex.V1).findall
+    split, ranks = regex.compile(pattern, regex.V1).findall, table.ranks
 
     def encode(pieces: list[str]) -> list[bytes]:
         matches = [[m.encode() for m in split(piece)] for piece in pieces]
@@ -115,7 +133,7 @@ def _encoder(pattern: str, ranks: dict[bytes, int], known: dict[bytes, bytes]) -
         new = {m for own in matches for m in own if m not in known}
         merged = [m for m in new if m not in ranks]
         known.update((m, ranks[m].to_bytes(4, "little")) for m in new.difference(merged))
-        known.update((m, np.array(ids, "<u4").tobytes()) for m, ids in zip(merged, replay_merges(merged, ranks)))
+        known.update(zip(merged, replay_merges(merged, table)))
         return [b"".join([known[m] for m in own]) for own in matches]
 
     return encode
@@ -162,7 +180,7 @@ def encode(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id", text_co
     classes = library_classes(pattern)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(classes, read_ranks(content.value), shared_cache("merged", content.value, pattern))
+        encoder = _encoder(classes, merge_table(content.value), shared_cache("merged", content.value, pattern))
         cache = shared_cache("ids", content.value, pattern)
         for batch in small_batches(batches):
             texts = (t.as_py() for t in batch.column(1))
