@@ -31,7 +31,7 @@ from mfgplan.llm.vocabulary import PIECE, looked_up, shared_cache, small_batches
 # Contractions, words, numbers and other signs with a space before them, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Words whose ids a Python worker keeps.
+# Words and pieces of text whose ids a Python worker keeps, each.
 KNOWN_WORDS = 300_000
 
 
@@ -185,7 +185,7 @@ def encode(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id", text_co
         for batch in small_batches(batches):
             texts = (t.as_py() for t in batch.column(1))
             ids = [b"".join(map(known.__getitem__, pieces))
-                   for pieces, known in looked_up(texts, PIECE.findall, encoder, cache)]
+                   for pieces, known in looked_up(texts, PIECE.findall, encoder, cache, KNOWN_WORDS)]
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
 
     selected = docs.select(F.col(id_column).cast("long").alias("id"),

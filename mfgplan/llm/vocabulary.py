@@ -22,7 +22,7 @@ PIECE = re.compile(rf" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[
 WORD = re.compile(rf"[^{WHITE_SPACE}]+")
 
 # Pieces kept per Python worker, and characters of text looked up in one step.
-CACHED_PIECES = 250_000
+CACHED_PIECES = 1_000_000
 _STEP_CHARS = 1 << 18
 
 
@@ -75,12 +75,12 @@ def in_steps(texts: Iterable[str]) -> Iterator[list[str]]:
 
 
 def looked_up(texts: Iterable[str], split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[Any]],
-              cache: dict[str, Any]) -> Iterator[tuple[list[str], dict[str, Any]]]:
+              cache: dict[str, Any], limit: int = CACHED_PIECES) -> Iterator[tuple[list[str], dict[str, Any]]]:
     """Each text's pieces with a cache that holds them all; ``encode`` is called for new pieces only."""
     for group in in_steps(texts):
         pieces = [split(text) for text in group]
         new = {p for own in pieces for p in set(own).difference(cache)}
-        if len(cache) + len(new) > CACHED_PIECES:
+        if len(cache) + len(new) > limit:
             cache.clear()
             new = {p for own in pieces for p in own}
         wanted = list(new)
