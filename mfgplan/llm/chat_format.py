@@ -47,6 +47,11 @@ def thread_messages(turns: DataFrame) -> DataFrame:
         "role", "text", F.lit(0.0).alias("score"))
 
 
+def same_message(tree: str, message: str) -> Column:
+    """Whether the columns stand for message ``m`` of tree ``t``; trees without an id are one tree."""
+    return F.col(tree).eqNullSafe(F.col("t")) & (F.col(message) == F.col("m"))
+
+
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on the ``branches`` best root-to-leaf paths of each tree.
 
@@ -58,35 +63,36 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     parents = known.select(F.col("tree_id").alias("t"), F.col("message_id").alias("up"))
     linked = known.join(parents, F.col("tree_id").eqNullSafe(F.col("t")) & (F.col("parent_id") == F.col("up")),
                         "left").select("tree_id", "message_id", "up", "score")
-    # Each jump leads from a message to its ancestor 2^k steps up; total is the score of the steps between.
-    jumps = [materialise(linked.select("tree_id", "message_id", "up", F.col("score").alias("total"),
-                                       F.lit(1).cast("long").alias("steps")))]
-    answered = jumps[0].select(F.col("tree_id").alias("t"), F.col("up").alias("m")).filter("m is not null")
-    leaves = jumps[0].join(answered.distinct(), F.col("tree_id").eqNullSafe(F.col("t"))
-                           & (F.col("message_id") == F.col("m")), "left_anti")
-    size = messages.count()
-    while not jumps[-1].filter("up is not null").isEmpty() and 2 ** len(jumps) <= 2 * size:
+    answered = linked.select(F.col("tree_id").alias("t"), F.col("up").alias("m")).filter("m is not null")
+    leaves = linked.join(answered.distinct(), same_message("tree_id", "message_id"), "left_anti")
+    # Each jump leads from a message to its ancestor 2^k steps up; total is the score of the messages below
+    # that ancestor. Messages with fewer ancestors have no such jump, so the tables shrink.
+    jumps = [materialise(linked.filter("up is not null").withColumnRenamed("score", "total"))]
+    size = jumps[0].count()
+    while not jumps[-1].isEmpty() and 2 ** len(jumps) <= 2 * size:
         last = jumps[-1]
         above = last.select(F.col("tree_id").alias("t"), F.col("message_id").alias("m"), F.col("up").alias("next"),
-                            F.col("total").alias("more"), F.col("steps").alias("further"))
-        jumps.append(materialise(
-            last.join(above, F.col("tree_id").eqNullSafe(F.col("t")) & (F.col("up") == F.col("m")), "left")
-            .select("tree_id", "message_id", F.col("next").alias("up"),
-                    (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                    (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps"))))
-    # The last jump of a leaf leads past its root, so it has the whole path's score and length.
-    ends = jumps[-1].filter("up is null").select(
-        F.col("tree_id").alias("t"), F.col("message_id").alias("m"), (F.col("total") / F.col("steps")).alias("mean"))
-    scored = leaves.select("tree_id", "message_id").join(
-        ends, F.col("tree_id").eqNullSafe(F.col("t")) & (F.col("message_id") == F.col("m")))
+                            F.col("total").alias("more"))
+        jumps.append(materialise(last.join(above, same_message("tree_id", "up")).select(
+            "tree_id", "message_id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"))))
+    scored = leaves.select("tree_id", "message_id", F.col("message_id").alias("at"), F.lit(0.0).alias("sum"),
+                           F.lit(1).cast("long").alias("messages"))
+    for k in reversed(range(len(jumps))):
+        jump = jumps[k].select(F.col("tree_id").alias("t"), F.col("message_id").alias("m"), "up", "total")
+        scored = materialise(scored.join(jump, same_message("tree_id", "at"), "left").select(
+            "tree_id", "message_id", F.coalesce("up", "at").alias("at"),
+            (F.col("sum") + F.coalesce("total", F.lit(0.0))).alias("sum"),
+            (F.col("messages") + F.when(F.col("up").isNotNull(), 2 ** k).otherwise(0)).alias("messages")))
+    roots = known.select(F.col("tree_id").alias("t"), F.col("message_id").alias("m"), "score")
+    scored = scored.join(roots, same_message("tree_id", "at")).select(
+        "tree_id", "message_id", ((F.col("sum") + F.col("score")) / F.col("messages")).alias("mean"))
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("mean"), "message_id"))
     paths = (scored.withColumn("rank", rank).filter(F.col("rank") <= branches)
              .select("tree_id", F.col("message_id").alias("leaf_id"), F.lit(0).cast("long").alias("height"),
                      "message_id"))
     for k in reversed(range(len(jumps))):
-        jump = jumps[k].filter("up is not null").select(F.col("tree_id").alias("t"), F.col("message_id").alias("m"),
-                                                        "up")
-        higher = paths.join(jump, F.col("tree_id").eqNullSafe(F.col("t")) & (F.col("message_id") == F.col("m")))
+        jump = jumps[k].select(F.col("tree_id").alias("t"), F.col("message_id").alias("m"), "up")
+        higher = paths.join(jump, same_message("tree_id", "message_id"))
         paths = materialise(paths.union(higher.select("tree_id", "leaf_id", F.col("height") + 2 ** k, "up")))
     return paths
 
@@ -98,7 +104,7 @@ def format_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     contents = messages.select(F.col("tree_id").alias("t"), F.col("message_id").alias("m"),
                                F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     head = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(CLOSE))
-    turns = paths.join(contents, F.col("tree_id").eqNullSafe(F.col("t")) & (F.col("message_id") == F.col("m"))).select(
+    turns = paths.join(contents, same_message("tree_id", "message_id")).select(
         "tree_id", "leaf_id", F.struct(
             (-F.col("height")).alias("place"), head.alias("head"), escape(F.col("text")).alias("body"),
             (F.col("role") == ANSWERING).alias("learned")).alias("turn"))
