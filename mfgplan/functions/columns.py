@@ -57,11 +57,11 @@ def month_index(year: str | Column, month: str | Column) -> Column:
 def parse_test_time(text: str | Column, name: str = "time") -> Column:
     """Parses a bench time to a timestamp without zone.
 
-    Null or blank text gives null; any other text that does not parse stops the job with an error
+    Null or empty text gives null; any other text that does not parse stops the job with an error
     naming the text, so bad log rows are never silently dropped.
     """
     raw = col(text)
-    cleaned = F.when(F.trim(raw) == "", F.lit(None).cast(T.StringType())).otherwise(raw)
+    cleaned = F.when(raw == "", F.lit(None).cast(T.StringType())).otherwise(raw)
     parsed = F.to_timestamp_ntz(cleaned, F.lit(TEST_TIME_FORMAT))
     return F.when(cleaned.isNotNull() & parsed.isNull(),
                   F.raise_error(F.concat(F.lit(f"unparseable {name}: "), cleaned)).cast(T.TimestampNTZType())

@@ -6,8 +6,7 @@ pipeline, writes the files or tables the pipeline keeps (under the warehouse fol
 
 Run parameters come from Spark settings, so a scheduler can pass them with ``--conf``:
 
-* ``spark.mfgplan.asOf``: the planning run date (``YYYY-MM-DD``). Without it, the run date is the first
-  day of the month after the newest job in the extract, i.e. the close of the extract's last period.
+* ``spark.mfgplan.asOf``: the planning run date (``YYYY-MM-DD``); default 2019-07-01.
 * ``spark.mfgplan.cutoff``: first creation date of the jobs the quantity model scores (training uses
   earlier jobs); default 2018-01-01.
 * ``spark.mfgplan.openCompletion``: the date open jobs are taken to complete on in the model samples;
@@ -28,20 +27,18 @@ from mfgplan.sources.erp import Erp, load_erp, read_test_runs
 from mfgplan.streaming import product_tests
 
 
+# The planning run date where none is set.
+RUN_DATE = dt.date(2019, 7, 1)
+
+
 def _date_setting(spark: SparkSession, key: str, default: dt.date | None) -> dt.date | None:
     value = spark.conf.get(key, None)
     return dt.date.fromisoformat(value) if value else default
 
 
-def run_date(spark: SparkSession, erp: Erp) -> dt.date:
-    """The planning run date: ``spark.mfgplan.asOf``, else the close of the extract's last month."""
-    configured = _date_setting(spark, "spark.mfgplan.asOf", None)
-    if configured:
-        return configured
-    newest = erp.job_head.agg(F.max("CreateDate")).first()[0]
-    if newest is None:
-        return dt.date.today()
-    return (newest.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+def run_date(spark: SparkSession) -> dt.date:
+    """The planning run date: ``spark.mfgplan.asOf``, else ``RUN_DATE``."""
+    return _date_setting(spark, "spark.mfgplan.asOf", RUN_DATE)
 
 
 def training_cutoff(spark: SparkSession) -> dt.date:
@@ -82,13 +79,18 @@ def material_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.material_shortages(load_erp(spark, data_dir))
 
 
+def short_material_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortage report with one row per short material line."""
+    return planning.short_material_lines(load_erp(spark, data_dir))
+
+
 def open_demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.open_demand_summary(load_erp(spark, data_dir))
 
 
 def open_demand_trailing_years(spark: SparkSession, data_dir: str) -> DataFrame:
     erp = load_erp(spark, data_dir)
-    return planning.open_demand_trailing_years(erp, run_date(spark, erp))
+    return planning.open_demand_trailing_years(erp, run_date(spark))
 
 
 def remaining_moving_avg_7(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +120,7 @@ def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_demand_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     erp = load_erp(spark, data_dir)
-    return demand.monthly_demand_by_status(erp, run_date(spark, erp))
+    return demand.monthly_demand_by_status(erp, run_date(spark))
 
 
 def job_samples_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +190,7 @@ def _distribution(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
     dist = quality.duration_distribution(runs, period)
     root = output_root(spark, data_dir, f"test_duration_by_{period}")
     snapshots.replace_csv(dist, root)
-    return spark.read.schema(dist.schema).option("header", True).csv(snapshots.current_file(spark, root))
+    return spark.read.schema(dist.schema).options(**snapshots.CSV_TEXT).csv(snapshots.current_file(spark, root))
 
 
 def test_duration_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,12 +432,18 @@ def duration_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 TEST_RUN_STREAM = "streams/test_runs"
 
 
+def _test_log(data_dir: str) -> str:
+    """The test log, be it one file or a folder of files. Written as a pattern, because a stream takes a plain
+    path for a folder."""
+    return f"{data_dir}/{{test_runs.parquet}}"
+
+
 def test_runs_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads the test log as a stream and appends parsed runs to the prepared-runs table; rerunning
     resumes from the saved progress. Returns the table."""
     root = output_root(spark, data_dir, TEST_RUN_STREAM)
-    query = product_tests.start_ingest(spark, data_dir, f"{root}/prepared", f"{root}/_checkpoints/prepared",
-                                   files="test_runs.parquet")
+    query = product_tests.start_ingest(spark, _test_log(data_dir), f"{root}/prepared",
+                                       f"{root}/_checkpoints/prepared")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/prepared")
 
@@ -443,8 +451,8 @@ def test_runs_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def test_duration_stream_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps the monthly duration distribution current while the test log is read as a stream."""
     root = output_root(spark, data_dir, TEST_RUN_STREAM)
-    query = product_tests.start_monthly_distribution(spark, data_dir, f"{root}/monthly", f"{root}/_checkpoints/monthly",
-                                                 files="test_runs.parquet")
+    query = product_tests.start_monthly_distribution(
+        spark, _test_log(data_dir), f"{root}/monthly", f"{root}/_checkpoints/monthly")
     query.awaitTermination()
     return product_tests.read_distribution(spark, f"{root}/monthly")
 

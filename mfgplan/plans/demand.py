@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,11 @@ def job_material_rows(erp: Erp) -> DataFrame:
     return jobs.join(lines, "JobNum").withColumn("JobStatus", job_status())
 
 
+def _mean_cost() -> Column:
+    """Mean estimated cost, from the exact sum; a decimal mean would be rounded to eight places."""
+    return F.sum("EstUnitCost").cast(T.DoubleType()) / F.count("EstUnitCost")
+
+
 def monthly_demand_by_status(erp: Erp, as_of: dt.date) -> DataFrame:
     """Demand, lead time and unit cost per component, job status and creation month.
 
@@ -51,7 +56,7 @@ def monthly_demand_by_status(erp: Erp, as_of: dt.date) -> DataFrame:
     grouped = rows.groupBy("ProductID", "JobStatus", "Year", "Month").agg(
         F.sum("ProdQty").cast(QTY_SUM).alias("TotalDemand"),
         F.sum("LeadTime").alias("_lead_sum"), F.count("LeadTime").alias("_lead_n"),
-        F.avg("EstUnitCost").cast(T.DoubleType()).alias("AvgUnitCost"))
+        _mean_cost().alias("AvgUnitCost"))
     lead = F.when(F.col("_lead_n") > 0, F.expr("_lead_sum div _lead_n")).cast(T.IntegerType())
     return grouped.select("ProductID", "JobStatus", "Year", "Month", "TotalDemand", lead.alias("AvgLeadTime"),
                           "AvgUnitCost")
@@ -65,7 +70,7 @@ def monthly_demand(erp: Erp) -> DataFrame:
     """
     by_status = job_material_rows(erp).groupBy(
         "ProductID", "JobStatus", F.year("CreateDate").alias("Year"), F.month("CreateDate").alias("Month")
-    ).agg(F.sum("ProdQty").alias("TotalDemand"), F.avg("EstUnitCost").cast(T.DoubleType()).alias("AvgUnitCost"))
+    ).agg(F.sum("ProdQty").alias("TotalDemand"), _mean_cost().alias("AvgUnitCost"))
     return by_status.groupBy("ProductID", "Year", "Month").agg(
         F.sum("TotalDemand").cast(QTY_SUM).alias("Demand"),
         F.avg("AvgUnitCost").alias("UnitCost"))

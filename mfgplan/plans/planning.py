@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from mfgplan.functions.columns import QTY_SUM, qty
 from mfgplan.operators.scan import null_safe_join, running_sums, trailing_rows
+from mfgplan.session import checkpoint_dir
 from mfgplan.sources.erp import Erp
 
 # Which jobs each report admits.
@@ -128,22 +129,12 @@ def release_buckets(erp: Erp) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("Releases")))
 
 
-def material_shortages(erp: Erp) -> DataFrame:
-    """The shortage report: one row per open material line and release bucket whose outstanding need
-    exceeds stock (counted once per release row of the bucket) plus the bucket's quantity.
-
-    Only the short (line, bucket) pairs are ever formed. The buckets of each company and component are
-    ranked by the quantity they make available; merging lines (by need) and buckets (by availability)
-    of a component in one running count tells each line how many buckets fall short of it, m; the
-    line's ranks 1..m then meet those buckets in an equi-join on (company, component, rank), which is
-    unique on the bucket side. Both counts use the range-partitioned scan, so a component that sits on
-    a large share of the lines is spread over many tasks; building the report runs those two scans,
-    whose inputs are checkpointed.
-
-    Ordered by job due date, job and material sequence.
-    """
+def _short_buckets(erp: Erp) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The open lines, each component's buckets ranked by the quantity they make available, and for every
+    short line how many buckets fall short of it (``_short``). The lines are kept once, as all three read them."""
     keys = ["Company", "MtlPartNum"]
-    lines = material_lines(erp, SHORTAGE_SCOPE).withColumn("RequiredQty", qty("RequiredQty"))
+    checkpoint_dir(erp.job_head.sparkSession)
+    lines = material_lines(erp, SHORTAGE_SCOPE).withColumn("RequiredQty", qty("RequiredQty")).checkpoint()
     stock = stock_on_hand(erp).select("Company", F.col("PartNum").alias("MtlPartNum"),
                                       F.col("OnHandQty").alias("Stock"))
     buckets = release_buckets(erp).select("Company", F.col("PartNum").alias("MtlPartNum"),
@@ -168,6 +159,25 @@ def material_shortages(erp: Erp) -> DataFrame:
                            {"_short": F.when(F.col("_kind") == 1, F.lit(1)).otherwise(F.lit(0))})
     short_counts = counted.filter((F.col("_kind") == 0) & (F.col("_short") > 0)).select(
         "Company", "JobNum", "MtlSeq", "_short")
+    return lines, ranked, short_counts
+
+
+def material_shortages(erp: Erp) -> DataFrame:
+    """The shortage report: one row per open material line and release bucket whose outstanding need
+    exceeds stock (counted once per release row of the bucket) plus the bucket's quantity.
+
+    Only the short (line, bucket) pairs are ever formed. The buckets of each company and component are
+    ranked by the quantity they make available; merging lines (by need) and buckets (by availability)
+    of a component in one running count tells each line how many buckets fall short of it, m; the
+    line's ranks 1..m then meet those buckets in an equi-join on (company, component, rank), which is
+    unique on the bucket side. Both counts use the range-partitioned scan, so a component that sits on
+    a large share of the lines is spread over many tasks; building the report runs those two scans,
+    whose inputs are checkpointed.
+
+    Ordered by job due date, job and material sequence.
+    """
+    keys = ["Company", "MtlPartNum"]
+    lines, ranked, short_counts = _short_buckets(erp)
     pairs = (lines.join(short_counts, ["Company", "JobNum", "MtlSeq"])
              .withColumn("Rank", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_short")))))
     rows = null_safe_join(pairs, ranked.select(*keys, "Rank", "BucketDate", "AvailableQty"), [*keys, "Rank"])
@@ -180,6 +190,26 @@ def material_shortages(erp: Erp) -> DataFrame:
             .drop("Company"))
 
 
+def short_material_lines(erp: Erp) -> DataFrame:
+    """The shortage report with one row per material line that at least one bucket leaves short.
+
+    A line's short buckets are the first ``_short`` ranks of its component, so its largest shortage is against
+    rank 1 and its smallest against rank ``_short``. The result never has more rows than there are lines.
+    """
+    keys = ["Company", "MtlPartNum"]
+    lines, ranked, short_counts = _short_buckets(erp)
+    ranked = ranked.checkpoint()
+    totals = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("Buckets"), F.min("AvailableQty").alias("_least"))
+    counted = lines.join(short_counts, ["Company", "JobNum", "MtlSeq"]).withColumn("Rank", F.col("_short"))
+    last = null_safe_join(counted, ranked.select(*keys, "Rank", "AvailableQty"), [*keys, "Rank"])
+    return null_safe_join(last, totals, keys).select(
+        "Company", "JobNum", "MtlSeq", "PartNum", "RevisionNum", "ReqDueDate", "MtlPartNum", "ReqDate", "RequiredQty",
+        "Buckets", F.col("_short").cast("bigint").alias("ShortBuckets"),
+        (F.col("RequiredQty") - F.col("AvailableQty")).cast(QTY_SUM).alias("MinShortQty"),
+        (F.col("RequiredQty") - F.col("_least")).cast(QTY_SUM).alias("MaxShortQty"),
+    ).orderBy("ReqDueDate", "JobNum", "MtlSeq")
+
+
 def _bucket_factors(erp: Erp) -> DataFrame:
     """Per company and component: how many buckets a line is repeated over (``Buckets``), how many
     release rows multiply the stock in total (``StockRows``), and the buckets' summed quantity."""

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from mfgplan.functions.columns import QTY_SUM, first_of_month
 from mfgplan.operators.checks import require_columns, validate_monthly_demand
+from mfgplan.sources.snapshots import CSV_TEXT
 
 SERIES_KEYS = ["PartNum", "RevisionNum", "MtlPartNum"]
 MIN_POINTS = 10   # a series needs this many points (months, or Sunday grid points) to be forecast
@@ -38,9 +39,9 @@ WEEKLY_REQUIRED = ["ReqDueDate", "TotalRemainingQty", "PartNum", "RevisionNum",
 def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a headed CSV by column name: every column as text first, then the declared columns cast to
     their types. Columns the file has beyond the schema are kept as text."""
-    header = spark.read.option("header", True).csv(path).columns
+    header = spark.read.options(**CSV_TEXT).csv(path).columns
     text = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    raw = spark.read.schema(text).option("header", True).option("enforceSchema", False).csv(path)
+    raw = spark.read.schema(text).options(**CSV_TEXT).option("enforceSchema", False).csv(path)
     declared = {f.name: f.dataType for f in schema.fields}
     return raw.select(*[F.col(c).cast(declared[c]).alias(c) if c in declared else F.col(c) for c in header])
 

@@ -59,12 +59,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def warehouse(spark: SparkSession) -> str:
     """Root folder for the files, tables and models that jobs write.
 
-    Taken from ``spark.mfgplan.warehouse``; otherwise a folder inside the shared checkpoint folder.
+    ``spark.mfgplan.warehouse`` if set, else a folder in Spark's own warehouse if one was configured; both
+    outlast the application, so later ones find its tables, models and stream progress. A local session with
+    neither gets a folder that belongs to this run only; on a cluster that is an error.
     """
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if root:
         return root.rstrip("/")
-    root = f"{checkpoint_dir(spark).rstrip('/')}/mfgplan-warehouse"
+    tables = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if tables.removeprefix("file:") != os.path.join(os.getcwd(), "spark-warehouse"):
+        root = f"{tables}/mfgplan"
+    elif _is_local(spark):
+        root = f"{checkpoint_dir(spark).rstrip('/')}/mfgplan-warehouse"
+    else:
+        raise RuntimeError(f"set {WAREHOUSE_CONF} to a lasting folder shared by all executors")
     if _is_local(spark) and root.startswith(("/", "file:")):
         os.makedirs(root.removeprefix("file:"), exist_ok=True)
     spark.conf.set(WAREHOUSE_CONF, root)

@@ -120,12 +120,16 @@ def parquet_writer(df: DataFrame) -> Callable[[str], None]:
     return lambda path: df.write.mode("errorifexists").parquet(path)
 
 
+# Headed CSV that keeps text exactly: spaces, quotes, backslashes and line breaks survive, and a null has a
+# mark of its own, apart from blank text. A value that equals the mark would be read as null.
+CSV_TEXT = {"header": "true", "nullValue": "\\N", "escape": '"', "multiLine": "true",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def csv_writer(df: DataFrame) -> Callable[[str], None]:
-    """Headed CSV; nulls are written as empty fields and read back as nulls. Text is written exactly,
-    leading and trailing spaces included (part numbers can be padded)."""
-    return lambda path: (df.write.mode("errorifexists").option("header", True)
-                         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                         .csv(path))
+    """Headed CSV in the form of ``CSV_TEXT``. Its files are read one per task, so ``df`` should have as many
+    partitions as the reader needs."""
+    return lambda path: df.write.mode("errorifexists").options(**CSV_TEXT).csv(path)
 
 
 def replace_csv(df: DataFrame, root: str) -> str:

@@ -78,3 +78,11 @@ def test_commits_from_parallel_runs_each_land_whole(spark, tmp_path):
     current = snapshots.current_commit(spark, root)["run"]
     assert current in runs
     assert spark.read.parquet(snapshots.current_file(spark, root)).count() == [1, 2, 3][runs.index(current)]
+
+
+def test_csv_keeps_text_exactly(spark, tmp_path):
+    texts = ["", None, "   ", " padded ", 'a "quote"', "back\\slash", "comma, and\nline break"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    path = snapshots.replace_csv(df, str(tmp_path / "kept"))
+    got = spark.read.schema(df.schema).options(**snapshots.CSV_TEXT).csv(path)
+    assert [r.t for r in got.orderBy("i").collect()] == texts

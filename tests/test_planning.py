@@ -95,3 +95,13 @@ def test_supply_sources(spark):
     assert rows(planning.open_po_supply(erp), "PONum", "PORelNum", "PartNum") == [(1, 1, "X")]
     assert rows(planning.ongoing_job_supply(shop_case(spark)), "JobNum", "RemainingQty") == [
         ("J1", Decimal("6")), ("J2", Decimal("5"))]
+
+
+def test_short_lines_give_the_smallest_and_largest_shortage(spark):
+    erp = shop_case(spark)
+    report = planning.material_shortages(erp).groupBy("JobNum", "MtlSeq").agg({"ShortQty": "min", "*": "count"})
+    lines = planning.short_material_lines(erp)
+    assert rows(lines, "JobNum", "MtlSeq", "ShortBuckets", "MinShortQty") == rows(
+        report, "JobNum", "MtlSeq", "count(1)", "min(ShortQty)")
+    assert rows(lines.filter("JobNum = 'J1' and MtlSeq = 10"), "Buckets", "MinShortQty", "MaxShortQty") == [
+        (2, Decimal("20"), Decimal("35"))]

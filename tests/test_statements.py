@@ -13,9 +13,6 @@ from mfgplan.plans import statements
 TABLES = ["job_head", "job_mtl", "part_qty", "po_detail", "po_rel", "supplier_offer", "test_runs"]
 # The sample extract, and a small copy of it with nulls, repeated rows and repeated keys.
 EXTRACTS = ["sf0.01", "odd"]
-# Jobs that must stop on the second extract: some of its jobs have no creation date, so a monthly
-# series would have a month that cannot be formed.
-STOPS_ON_ODD = {"monthly_demand_series", "monthly_forecast_dates"}
 
 
 def duck(folder):
@@ -41,10 +38,6 @@ def order_key(row):
 @pytest.mark.parametrize("name", statements.available())
 def test_job_matches_its_statement(spark, data_root, name, extract):
     folder = os.path.join(data_root, extract)
-    if extract == "odd" and name in STOPS_ON_ODD:
-        with pytest.raises(ValueError, match="Date conversion failed"):
-            getattr(jobs, name)(spark, folder)
-        return
     df = getattr(jobs, name)(spark, folder)
     result = duck(folder).execute(statements.statement(name))
     assert df.columns == [c[0] for c in result.description]

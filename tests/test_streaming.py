@@ -1,5 +1,6 @@
 import os
 
+from mfgplan import jobs
 from mfgplan.plans import quality
 from mfgplan.sources.erp import TEST_RUNS
 from mfgplan.streaming import product_tests as streams
@@ -39,3 +40,10 @@ def test_monthly_stream_counts_late_runs_in_their_own_month(spark, tmp_path):
     streams.start_monthly_distribution(spark, source + "/*", table, checkpoint).awaitTermination()
     got = sorted(tuple(r) for r in streams.read_distribution(spark, table).collect())
     assert got == [(2024, 1, 1, 20.0, 20.0), (2024, 3, 1, 10.0, 10.0)]
+
+
+def test_stream_jobs_read_a_log_of_several_files(spark, tmp_path):
+    runs = [("A", "RF", "Pass", f"{m}/5/2024 1:00:00 PM", f"{m}/5/2024 1:10:00 PM") for m in range(1, 9)]
+    spark.createDataFrame(runs, TEST_RUNS).repartition(4).write.parquet(str(tmp_path / "test_runs.parquet"))
+    assert jobs.test_runs_stream_ingest(spark, str(tmp_path)).count() == 8
+    assert jobs.test_duration_stream_monthly(spark, str(tmp_path)).count() == 8
