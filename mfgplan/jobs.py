@@ -185,8 +185,8 @@ def prepare_test_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.prepare_test_runs(read_test_runs(spark, data_dir))
 
 
-def _distribution(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
-    runs = quality.prepare_test_runs(read_test_runs(spark, data_dir))
+def _distribution(spark: SparkSession, data_dir: str, period: str, runs: DataFrame | None = None) -> DataFrame:
+    runs = runs or quality.prepare_test_runs(read_test_runs(spark, data_dir))
     dist = quality.duration_distribution(runs, period)
     root = output_root(spark, data_dir, f"test_duration_by_{period}")
     snapshots.replace_csv(dist, root)
@@ -292,9 +292,7 @@ def weekly_series_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.weekly_series_status(series, grid, fitted)
 
 
-def publish_demand_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publishes the forecast result file to the forecast table; returns the table's rows."""
-    forecast_weekly_remaining(spark, data_dir)
+def _publish_forecast_file(spark: SparkSession, data_dir: str) -> DataFrame:
     result = forecasting.read_weekly_forecast(
         spark, snapshots.current_file(spark, output_root(spark, data_dir, FORECAST_RESULT_FILE)))
     table = output_root(spark, data_dir, FORECAST_TABLE)
@@ -302,10 +300,19 @@ def publish_demand_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.read_forecast_table(spark, table)
 
 
+def publish_demand_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the forecast result file (made first if there is none yet) to the forecast table; returns the
+    table's rows."""
+    if snapshots.current_commit(spark, output_root(spark, data_dir, FORECAST_RESULT_FILE)) is None:
+        forecast_weekly_remaining(spark, data_dir)
+    return _publish_forecast_file(spark, data_dir)
+
+
 def weekly_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand history extract, weekly forecast and publish, in that order, each stage reading the
     committed output of the one before. A rerun starts again from the extract."""
-    return publish_demand_forecasts(spark, data_dir)
+    forecast_weekly_remaining(spark, data_dir)
+    return _publish_forecast_file(spark, data_dir)
 
 
 # Job-quantity model
@@ -339,11 +346,15 @@ def _train_and_save_quantity(spark: SparkSession, data_dir: str):
 
 def train_quantity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains and saves the job-quantity forest; returns its hold-out errors."""
-    return _train_and_save_quantity(spark, data_dir).metrics(spark)
+    return _train_and_save_quantity(spark, data_dir).metrics(spark).drop("MeanTrainLabel")
 
 
 def quantity_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _train_and_save_quantity(spark, data_dir).report(spark)
+    """Hold-out errors of the saved model (trained first if none is saved yet)."""
+    root = output_root(spark, data_dir, QUANTITY_MODEL)
+    if snapshots.current_commit(spark, root) is None:
+        _train_and_save_quantity(spark, data_dir)
+    return models.error_report(models.load_metrics(root))
 
 
 def _score_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,18 +403,19 @@ def duration_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.duration_features(runs, models.duration_preparation().fit(runs))
 
 
-def _train_and_save_duration(spark: SparkSession, data_dir: str):
+def _train_and_save_duration(spark: SparkSession, data_dir: str, runs: DataFrame | None = None):
 
-    training = models.train_duration_model(_runs(spark, data_dir))
+    training = models.train_duration_model(runs or _runs(spark, data_dir))
     models.save_model(training, output_root(spark, data_dir, DURATION_MODEL))
     return training
 
 
 def train_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the three duration distributions, trains and saves the duration forest; returns its errors."""
+    runs = forecasting.checkpointed(_runs(spark, data_dir))
     for period in ("year", "month", "quarter"):
-        _distribution(spark, data_dir, period)
-    return _train_and_save_duration(spark, data_dir).metrics(spark)
+        _distribution(spark, data_dir, period, runs)
+    return _train_and_save_duration(spark, data_dir, runs).metrics(spark).drop("MeanTrainLabel")
 
 
 def _score_duration(spark: SparkSession, data_dir: str) -> DataFrame:

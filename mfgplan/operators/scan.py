@@ -25,6 +25,9 @@ from mfgplan.session import checkpoint_dir
 
 _SLICE = "__scan_slice"
 
+# Parts that the rows of one key are dealt over in a join with a small table.
+SPREAD = 16
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null keys match each other; the right side's key columns are dropped."""
@@ -33,6 +36,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
+def spread_join(large: DataFrame, small: DataFrame, keys: Sequence[str], spread: Sequence[str],
+                how: str = "left") -> DataFrame:
+    """Joins ``large`` to the row or rows that ``small`` has per key (null keys match each other).
+
+    The rows of one key are dealt over ``SPREAD`` parts by a hash of the ``spread`` columns, and ``small`` is
+    repeated for each part, so a key with a large share of the rows does not fill one task.
+    """
+    dealt = large.withColumn("__part", F.pmod(F.xxhash64(*spread), F.lit(SPREAD)).cast("int"))
+    repeated = small.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return null_safe_join(dealt, repeated, [*keys, "__part"], how).drop("__part")
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions

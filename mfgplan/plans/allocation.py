@@ -9,6 +9,7 @@ lines' estimated costs and turned into draft purchase orders with the best-scori
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from pyspark.sql import types as T
 
 from mfgplan.functions.columns import QTY_SUM
 from mfgplan.operators.ranges import cumulative_ranges, fill_ranges
-from mfgplan.operators.scan import null_safe_join
+from mfgplan.operators.scan import null_safe_join, spread_join
 from mfgplan.plans.planning import ongoing_job_supply, open_material_requirements, open_po_supply, stock_on_hand
+from mfgplan.session import checkpoint_dir
 from mfgplan.sources.erp import Erp
 
 KEYS = ["Company", "PartNum"]
@@ -71,6 +73,12 @@ class SupplyPlan:
     demand: DataFrame       # demand lines with their range on the need axis (d_lo, d_hi, d_rank)
     supply_totals: DataFrame  # total usable supply per company and component
 
+    @cached_property
+    def shortfall(self) -> DataFrame:
+        """The uncovered demand per component, computed once, as order lists, targets and drafts all read it."""
+        checkpoint_dir(self.demand.sparkSession)
+        return uncovered_demand(self).checkpoint()
+
 
 def plan_supply(erp: Erp) -> SupplyPlan:
     """Allocates the supply of every company and component to its open requirements in order.
@@ -104,13 +112,13 @@ def late_supply_allocations(allocations: DataFrame) -> DataFrame:
 
 def _uncovered_lines(plan: SupplyPlan) -> DataFrame:
     """Demand lines not fully covered, with the uncovered part of each."""
-    d = null_safe_join(plan.demand, plan.supply_totals, KEYS, "left")
+    d = spread_join(plan.demand, plan.supply_totals, KEYS, ["JobNum", "MtlSeq"])
     total = F.coalesce("SupplyTotal", F.lit(0)).cast(QTY_SUM)
     return d.filter(F.col("d_hi") > total).withColumn(
         "Uncovered", (F.col("d_hi") - F.greatest(F.col("d_lo"), total)).cast(QTY_SUM))
 
 
-def shortfall(plan: SupplyPlan) -> DataFrame:
+def uncovered_demand(plan: SupplyPlan) -> DataFrame:
     """Per company and component with uncovered demand: quantity, lines, first need date and value."""
     priced = (F.col("Uncovered").cast(PRICED_QTY) * F.col("EstUnitCost"))
     return _uncovered_lines(plan).groupBy(*KEYS).agg(
@@ -123,12 +131,12 @@ def shortfall(plan: SupplyPlan) -> DataFrame:
 
 def components_to_order(plan: SupplyPlan) -> DataFrame:
     """Components whose open requirements no stock, purchase release or ongoing job covers."""
-    return shortfall(plan).select(*KEYS, "ShortQty", "ShortLines", "FirstNeedDate")
+    return plan.shortfall.select(*KEYS, "ShortQty", "ShortLines", "FirstNeedDate")
 
 
 def purchase_targets(plan: SupplyPlan) -> DataFrame:
     """Uncovered demand priced at the lines' estimated costs, largest value first."""
-    return (shortfall(plan).select(*KEYS, "ShortQty", "ShortValue", "CostMissingLines")
+    return (plan.shortfall.select(*KEYS, "ShortQty", "ShortValue", "CostMissingLines")
             .orderBy(F.col("ShortValue").desc_nulls_last(), "Company", "PartNum"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mfgplan.functions.columns import QTY_SUM, qty
-from mfgplan.operators.scan import null_safe_join, running_sums, trailing_rows
+from mfgplan.operators.scan import null_safe_join, running_sums, spread_join, trailing_rows
 from mfgplan.session import checkpoint_dir
 from mfgplan.sources.erp import Erp
 
@@ -180,7 +180,8 @@ def material_shortages(erp: Erp) -> DataFrame:
     lines, ranked, short_counts = _short_buckets(erp)
     pairs = (lines.join(short_counts, ["Company", "JobNum", "MtlSeq"])
              .withColumn("Rank", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_short")))))
-    rows = null_safe_join(pairs, ranked.select(*keys, "Rank", "BucketDate", "AvailableQty"), [*keys, "Rank"])
+    rows = spread_join(pairs, ranked.select(*keys, "Rank", "BucketDate", "AvailableQty"), [*keys, "Rank"],
+                       ["JobNum", "MtlSeq"], "inner")
     report = rows.select(
         "Company", "JobNum", "PartNum", "RevisionNum", "ReqDueDate", qty("RemainingQty").alias("RemainingQty"),
         "MtlSeq", "MtlPartNum", "ReqDate", F.coalesce("BucketDate", F.date_sub("ReqDate", 2)).alias("PromiseDt"),
@@ -241,7 +242,9 @@ def demand_summary(erp: Erp, scope: str, by_cost: bool = False, due_from: Column
     partial = lines.groupBy("Company", *group).agg(
         F.sum("RemainingQty").alias("Remaining"), F.sum("RequiredQty").alias("Required"),
         F.count(F.lit(1)).alias("Lines"))
-    scaled = partial.join(_bucket_factors(erp), ["Company", "MtlPartNum"], "left").select(
+    # A line without a component meets no supply, not even that of purchase lines without one.
+    factors = _bucket_factors(erp).dropna(subset=["Company", "MtlPartNum"])
+    scaled = spread_join(partial, factors, ["Company", "MtlPartNum"], group).select(
         *group,
         (qty("Remaining") * F.coalesce("Buckets", F.lit(1))).alias("Remaining"),
         (qty("Required") * F.coalesce("Buckets", F.lit(1))).alias("Required"),

@@ -1,7 +1,6 @@
 import datetime as dt
 import random
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from mfgplan.plans import models
@@ -28,14 +27,14 @@ def test_duration_forest_beats_the_mean_and_survives_save_and_load(spark, tmp_pa
     runs = planted_runs(spark)
     training = models.train_duration_model(runs)
     assert training.train_rows + training.test_rows == 1500
-    assert abs(training.test_rows / 1500 - 0.2) < 0.04
+    assert abs(training.test_rows / 1500 - 0.2) < 0.01
     mean = runs.agg(F.avg("TestDuration_Minutes")).first()[0]
     baseline = runs.agg(F.avg(F.abs(F.col("TestDuration_Minutes") - mean))).first()[0]
     assert training.mae < baseline / 4 and training.mse >= training.mae ** 2
     root = str(tmp_path / "model")
     models.save_model(training, root)
     loaded = models.load_model(root)
-    assert isinstance(loaded, PipelineModel)
+    assert isinstance(loaded, models.CodedModel)
     combos = models.duration_combinations(runs)
     before = {tuple(r[:6]): r[6] for r in models.predict_duration(training.model, combos).collect()}
     after = {tuple(r[:6]): r[6] for r in models.predict_duration(loaded, combos).collect()}
@@ -79,7 +78,7 @@ def test_quantity_model_codes_statuses_and_fills_lead_time(spark):
     assert codes[("JobStatus", "Closed")] == 0 and codes[("JobStatus", "Open")] == 1
     training = models.train_quantity_model(samples)
     assert training.train_rows + training.test_rows == 400
-    report = training.report(spark).first()
+    report = models.error_report(training.metrics(spark)).first()
     assert abs(report.RMSE ** 2 - report.MSE) < 1e-9 * max(1.0, report.MSE)
 
 

@@ -45,4 +45,4 @@ def test_only_the_forecast_fits_run_python(spark, extract):
     series = jobs.monthly_demand_series(spark, extract)
     fitted = forecast_series(series.select("ProductID", "ds", "y"),
                              series.select("ProductID", F.col("ds").alias("ds")).limit(0), ["ProductID"])
-    assert "FlatMapGroupsInPandas" in plan_text(fitted)
+    assert "MapInPandas" in plan_text(fitted)
