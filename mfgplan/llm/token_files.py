@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -53,8 +54,10 @@ def write_token_files(docs: DataFrame, tokenizer: bytes, folder: str, end_id: in
         end = np.array([end_id], f"<u{width}").tobytes()
 
         def encode(words: list[str]) -> list[bytes]:
-            return [np.array(e.ids, f"<u{width}").tobytes()
-                    for e in library.encode_batch_fast(words, add_special_tokens=False)]
+            encoded = library.encode_batch_fast(words, add_special_tokens=False)
+            ends = np.cumsum([width * len(e) for e in encoded]).tolist()
+            ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), f"<u{width}").tobytes()
+            return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
         file = f"{folder}/{uuid.uuid4().hex}"
         store, path = fs.FileSystem.from_uri(file)

@@ -79,10 +79,11 @@ def looked_up(texts: Iterable[str], split: Callable[[str], list[str]], encode: C
     """Each text's pieces with a cache that holds them all; ``encode`` is called for new pieces only."""
     for group in in_steps(texts):
         pieces = [split(text) for text in group]
-        new = {p for own in pieces for p in set(own).difference(cache)}
+        met = set().union(*pieces)
+        new = met.difference(cache)
         if len(cache) + len(new) > limit:
             cache.clear()
-            new = {p for own in pieces for p in own}
+            new = met
         wanted = list(new)
         cache.update(zip(wanted, encode(wanted)))
         for own in pieces:
