@@ -9,9 +9,9 @@ counted in parallel. A host has at most (mean lines per page / ratio) boilerplat
 list that is joined back to the pages stays short however many pages the host has.
 
 Lines are compared without surrounding white space; blank lines are never dropped. Pages with a null host
-form one host of their own. A page whose every line is boilerplate keeps its text: it is a copy of other
-pages, which near-duplicate detection decides on. Repeated rows count as pages of their own. Null texts stay
-null, and an empty table gives an empty result.
+form one host of their own. A page that boilerplate makes up most of (by characters) keeps its whole text: it
+is likely a copy of other pages, and near-duplicate detection can only decide on copies that are whole.
+Repeated rows count as pages of their own. Null texts stay null, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -29,6 +29,11 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(line, r"^\s+|\s+$", ""))
 
 
+def _characters(lines: Column) -> Column:
+    """How many characters the lines have that are not blank."""
+    return F.length(F.array_join(F.filter(lines, lambda x: x.rlike(r"\S")), ""))
+
+
 def boilerplate_lines(pages: DataFrame, host_column: str, text_column: str, ratio: float = RATIO,
                       min_pages: int = MIN_PAGES) -> DataFrame:
     """Per host, the hashes of the lines that stand on more than ``ratio`` of its pages and on at least
@@ -56,16 +61,19 @@ def drop_boilerplate(pages: DataFrame, host_column: str = "source", text_column:
     the lines cut from each page.
     """
     listed = materialise(boilerplate_lines(pages, host_column, text_column, ratio, min_pages))
-    found, kept = unused_name(pages, "boilerplate"), unused_name(pages, "kept_lines")
+    found, hashes, kept = (unused_name(pages, c) for c in ("boilerplate", "line_hashes", "kept_lines"))
     joined = join_small(pages, listed.withColumnsRenamed({"boilerplate": found, "host": host_column}),
                         host_column, "left", [text_column])
     lines = F.split(F.col(text_column), "\n")
-    cut = joined.withColumn(kept, F.when(
-        F.col(found).isNotNull(),
-        F.filter(lines, lambda x: ~x.rlike(r"\S") | ~F.array_contains(F.col(found), _line_hash(x)))))
-    # Null where the host has no boilerplate, or where only blank lines would be left.
-    left_over = F.exists(F.col(kept), lambda x: x.rlike(r"\S"))
-    text = F.when(left_over, F.array_join(F.col(kept), "\n")).otherwise(F.col(text_column))
-    dropped = F.when(left_over, F.size(lines) - F.size(F.col(kept))).otherwise(F.lit(0))
+    # Blank lines have no hash. A host's list can be long, so it is reduced to the page's own lines first.
+    hashed = joined.withColumn(hashes, F.when(
+        F.col(found).isNotNull(), F.transform(lines, lambda x: F.when(x.rlike(r"\S"), _line_hash(x)))))
+    met = hashed.withColumn(found, F.array_intersect(hashes, found))
+    cut = met.withColumn(kept, F.when(F.size(found) > 0, F.filter(
+        lines, lambda x, i: ~F.coalesce(F.array_contains(F.col(found), F.get(F.col(hashes), i)), F.lit(False)))))
+    # Null where the page has no boilerplate.
+    mostly_own = 2 * _characters(F.col(kept)) >= _characters(lines)
+    text = F.when(mostly_own, F.array_join(F.col(kept), "\n")).otherwise(F.col(text_column))
+    dropped = F.when(mostly_own, F.size(lines) - F.size(F.col(kept))).otherwise(F.lit(0))
     columns = [text.alias(c) if c == text_column else F.col(c) for c in pages.columns if c != dropped_column]
     return cut.select(*columns, *([dropped.cast("long").alias(dropped_column)] if dropped_column else []))

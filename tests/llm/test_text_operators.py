@@ -188,6 +188,19 @@ def test_lines_that_a_site_repeats_go(spark):
     assert got[10] == ("MENU", 0) and got[11] == ("MENU\nalone", 0) and got[12] == (None, 0) and got[13] == ("MENU\nx", 0)
 
 
+def test_near_copies_on_a_third_of_a_site_leave_one_whole_document(spark):
+    rng = random.Random(11)
+    shared = [prose(rng, 40) for _ in range(30)]
+    copies = ["\n".join([*shared[:i], f"edited {i}", *shared[i:]]) for i in range(30)]
+    texts = copies + ["\n".join([prose(rng, 60), "MENU"]) for _ in range(60)]
+    pages = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    cut = line_dedup.drop_boilerplate(pages)
+    assert {r.text for r in cut.filter("doc_id < 30").collect()} == set(copies)
+    kept = {r.doc_id: r.text for r in near_duplicates.keep_one_of_each(cut).collect()}
+    assert [i for i in kept if i < 30] == [0] and kept[0] == copies[0]
+    assert sum(i >= 30 for i in kept) == 60 and not any("MENU" in t for t in kept.values())
+
+
 def test_passages_are_found_with_edits(spark):
     rng = random.Random(8)
     passages = [prose(rng, 30) for _ in range(5)]
