@@ -22,7 +22,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts the lines that a large share of a source's documents repeats."""
+    """Cuts the lines that many of a source's documents repeat."""
     return line_dedup.drop_boilerplate(docs)
 
 

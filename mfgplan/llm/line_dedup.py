@@ -1,12 +1,14 @@
 """Line removal by site-relative frequency.
 
-Menus, footers and licence lines stand on a large share of one site's pages. Pages are grouped by host;
-for every line, the number of the host's pages that contain it is divided by the host's page total, and
-lines above a boilerplate ratio are dropped from that host's pages.
+Menus, footers and licence lines stand on far more of one site's pages than any line of prose, though a
+licence line may be on only one page in a hundred. Pages are grouped by host; for every line, the number of
+the host's pages that contain it is divided by the host's page total, and lines above a boilerplate ratio are
+dropped from that host's pages. On small hosts, where the ratio is less than a page or two, a least number of
+pages decides.
 
 Only line hashes are shuffled, once per page and pre-aggregated, so a host with a third of all pages is
 counted in parallel. A host has at most (mean lines per page / ratio) boilerplate lines, so the per-host
-list that is joined back to the pages stays short however many pages the host has.
+list that is joined back to the pages is bounded however many pages the host has.
 
 Lines are compared without surrounding white space; blank lines are never dropped. Pages with a null host
 form one host of their own. A page that boilerplate makes up most of (by characters) keeps its whole text: it
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from mfgplan.llm.frames import join_small, materialise, unused_name
 
-RATIO = 0.1
+RATIO = 0.002
 MIN_PAGES = 3
 
 

@@ -188,6 +188,15 @@ def test_lines_that_a_site_repeats_go(spark):
     assert got[10] == ("MENU", 0) and got[11] == ("MENU\nalone", 0) and got[12] == (None, 0) and got[13] == ("MENU\nx", 0)
 
 
+def test_a_licence_line_on_one_page_in_a_hundred_goes(spark):
+    licence, chance = "All rights reserved.", "It rained."
+    rows = [(i, "\n".join([f"this page tells story number {i}", *[licence] * (i % 100 == 0), *[chance] * (i % 500 == 1)]),
+             "a") for i in range(2000)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(pages).collect()}
+    assert got == {i: t.replace(f"\n{licence}", "") for i, t, _ in rows}
+
+
 def test_near_copies_on_a_third_of_a_site_leave_one_whole_document(spark):
     rng = random.Random(11)
     shared = [prose(rng, 40) for _ in range(30)]
