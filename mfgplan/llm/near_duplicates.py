@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mfgplan.llm.components import components
-from mfgplan.llm.frames import join_small, materialise
+from mfgplan.llm.frames import join_small, materialise, unused_name
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -70,18 +70,23 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return sum(1 << bit for bit in np.flatnonzero(2 * counts > n).tolist())
 
 
+def _text_hash(text_column: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text_column), F.lit("")))
+
+
 def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Columns id and fingerprint (the 64 bits as a signed long) of every document."""
-    selected = docs.select(F.col(id_column).cast("long").alias("id"),
+    """Columns id, text_hash and fingerprint (the 64 bits as a signed long) of every document."""
+    selected = docs.select(F.col(id_column).cast("long").alias("id"), _text_hash(text_column).alias("text_hash"),
                            F.coalesce(F.col(text_column), F.lit("")).alias("text"))
 
     def fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.record_batch([batch.column(0), pa.array(marks.view(np.int64))], ["id", "fingerprint"])
+            marks = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(2)], np.uint64)
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(marks.view(np.int64))],
+                                  ["id", "text_hash", "fingerprint"])
 
-    return selected.mapInArrow(fingerprint_batches, "id long, fingerprint long")
+    return selected.mapInArrow(fingerprint_batches, "id long, text_hash long, fingerprint long")
 
 
 def _one_bit_off(value: Column, bits: int) -> list[Column]:
@@ -132,6 +137,21 @@ def links(marks: DataFrame) -> DataFrame:
     return pairs.union(stars.filter("fingerprint != linked")).distinct()
 
 
+def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: int) -> DataFrame:
+    """Every document's id, text_hash and fingerprint, and ``first``: the smallest (id, text_hash) of its group,
+    null if no document of the group has an id."""
+    marked = materialise(fingerprints(docs, id_column, text_column, shingle_words))
+    document = F.when(F.col("id").isNotNull(), F.struct("id", "text_hash"))
+    marks = materialise(marked.groupBy("fingerprint").agg(F.min(document).alias("first_here")))
+    linked = components(links(marks.select("fingerprint")))
+    rooted = marks.join(linked, F.col("fingerprint") == F.col("node")).select("root", "node", "first_here")
+    smallest = rooted.groupBy("root").agg(F.min("first_here").alias("first_linked"))
+    grouped = rooted.select("root", "node").join(smallest, "root").select("node", "first_linked")
+    named = (marks.join(grouped, F.col("fingerprint") == F.col("node"), "left")
+             .select(F.col("fingerprint").alias("mark"), F.coalesce("first_linked", "first_here").alias("first")))
+    return marked.join(named, F.col("fingerprint") == F.col("mark")).drop("mark")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Every document with its fingerprint and its group: columns ``id_column``, fingerprint (16 hex
@@ -141,35 +161,31 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Repeated rows stay. Rows without an id get the smallest id of their group, or null if it has none.
     An empty table gives an empty result.
     """
-    marked = materialise(fingerprints(docs, id_column, text_column, shingle_words))
-    marks = materialise(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    linked = components(links(marks.select("fingerprint")))
-    rooted = marks.join(linked, F.col("fingerprint") == F.col("node")).select("root", "node", "first_id")
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("group_id"))
-    grouped = rooted.select("root", "node").join(smallest, "root").select("node", "group_id")
-    named = (marks.join(grouped, F.col("fingerprint") == F.col("node"), "left")
-             .select(F.col("fingerprint").alias("mark"),
-                     F.coalesce("group_id", "first_id").alias("component_id")))
-    return marked.join(named, F.col("fingerprint") == F.col("mark")).select(
+    return _grouped(docs, id_column, text_column, shingle_words).select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        "component_id")
+        F.col("first.id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Rows that share an id count as one document, and one of them stays. Rows without an id stay.
+    Rows that share an id are documents of their own if their texts differ; of rows that share both, one
+    stays at most. Rows without an id stay.
     """
-    found = near_duplicates(docs, id_column, text_column, shingle_words)
-    rows = F.count("*").alias("rows")
-    judged = materialise(found.filter(F.col(id_column).isNotNull()).groupBy(id_column)
-                         .agg(rows, F.min("component_id").alias("component_id"))
-                         .filter(f"rows > 1 or `{id_column}` != component_id"))
-    extra = materialise(judged.filter(f"`{id_column}` != component_id").select(id_column))
-    repeated = materialise(judged.filter(f"`{id_column}` = component_id").select(id_column))
-    kept = join_small(docs, extra, id_column, "left_anti", [text_column])
+    document = unused_name(docs, "document")
+    found = _grouped(docs, id_column, text_column, shingle_words).filter("id is not null")
+    is_first = (F.col("id") == F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    judged = materialise(found.select("id", "text_hash", is_first.alias("is_first")).groupBy("id", "text_hash")
+                         .agg(F.count("*").alias("rows"), F.min("is_first").alias("is_first"))
+                         .filter("rows > 1 or not is_first")
+                         .select(F.struct("id", "text_hash").alias(document), "is_first"))
+    extra = materialise(judged.filter("not is_first").select(document))
+    repeated = materialise(judged.filter("is_first").select(document))
+    named = docs.withColumn(document, F.struct(F.col(id_column).cast("long").alias("id"),
+                                               _text_hash(text_column).alias("text_hash")))
+    kept = join_small(named, extra, document, "left_anti", [text_column])
     if repeated.isEmpty():
-        return kept
-    first = join_small(kept, repeated, id_column, "left_semi", [text_column]).dropDuplicates([id_column])
-    return join_small(kept, repeated, id_column, "left_anti", [text_column]).unionByName(first)
+        return kept.drop(document)
+    first = join_small(kept, repeated, document, "left_semi", [text_column]).dropDuplicates([document])
+    return join_small(kept, repeated, document, "left_anti", [text_column]).unionByName(first).drop(document)

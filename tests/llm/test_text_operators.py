@@ -119,6 +119,13 @@ def test_one_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept if r.doc_id is not None) == [1, 2, 4]
 
 
+def test_texts_that_share_an_id_are_judged_each(spark):
+    copied, own = prose(random.Random(1), 80), prose(random.Random(2), 80)
+    docs = spark.createDataFrame([(3, copied), (5, copied), (5, own), (5, own)], "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each(docs).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(3, copied), (5, own)]
+
+
 def test_token_counts_match_the_library(docs, texts):
     content = vocabulary.vocabulary_file("byte_bpe_50k.json")
     library = Tokenizer.from_str(content.decode())
