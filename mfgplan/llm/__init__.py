@@ -12,6 +12,9 @@ Each module holds one operator over DataFrames of documents, pages or conversati
 * ``decontamination``: finds benchmark passages in documents, small edits included.
 * ``byte_bpe``: byte-level BPE encoding and decoding.
 * ``quality_rules``: a table of quality thresholds as one projection.
+* ``merkle_manifest``: a hash tree over a dataset, with proofs, that tells changed rows.
+* ``vector_codes``: short codes for embeddings by product quantisation.
+* ``shingle_join``: links documents that share most of their word shingles.
 
 ``jobs`` runs each operator over the tables of one folder. All operators read null texts as empty and
 ignore columns they do not use, whatever those are called.

@@ -5,6 +5,7 @@ Every function takes the session and the folder that holds the tables (one ``<na
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -12,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mfgplan.llm import (byte_bpe, decontamination, line_dedup, near_duplicates, personal_data, quality_rules,
-                         token_counts, token_files, url_filters)
+                         shingle_join, token_counts, token_files, url_filters, vector_codes)
+from mfgplan.llm.frames import join_small, materialise
 from mfgplan.llm.vocabulary import vocabulary_file
 from mfgplan.session import checkpoint_dir
 
@@ -93,3 +95,19 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, measures and verdict of the quality rules for every document."""
     return quality_rules.judge(read(spark, folder, "documents"))
+
+
+def code_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's code and error, its label's summed error, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.quantise(read(spark, folder, "embeddings"))
+    codes = materialise(codes)
+    labels = materialise(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return join_small(codes, labels, "label", "inner", ["id"]).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of shingles and its component of documents with mostly the same shingles."""
+    return shingle_join.similar_documents(read(spark, folder, "documents"))
