@@ -13,8 +13,8 @@ the counts promise that fewer candidates saved outweigh the longer lists. Two do
 of their prefixes, and the pairs that share enough are verified on the whole sets.
 
 **Large groups.** Thousands of near copies are all linked to each other, and listing those pairs would grow with the
-square of the group. Documents whose smallest hashes agree are therefore first linked to one of them each, after
-verification, and the join leaves out pairs that are connected already. Long lists are cut into cells that are
+square of the group. Documents whose smallest hashes agree are therefore first linked to the closest of a few of
+them, after verification, and the join leaves out pairs that are connected already. Long lists are cut into cells that are
 joined in tasks of their own.
 
 Shingles and sets are compared by 64-bit hashes.
@@ -45,6 +45,8 @@ VERIFY_COST = 8
 GROUP_DOCS = 2000
 COUNTED_AT_ONCE = 1 << 21
 CELL_DOCS = 1000
+# Documents with one smallest hash that the others are compared with first.
+PIVOTS = 32
 
 _PARITY = [f"parity{i}" for i in range(4)]
 _ORDERS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -103,12 +105,16 @@ def _described(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         f"{name} long" for name in _PARITY) + ", smallest array<long>, prefix binary")
 
 
+def _differing() -> Column:
+    """How many hashes at least are in the set of only one of the documents ``a`` and ``b``."""
+    return sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITY), F.lit(0))
+
+
 def _may_link(percent: int) -> Column:
-    """Whether documents ``a`` and ``b`` can be linked by their sizes and by how many members differ at least."""
+    """Whether ``a`` and ``b`` can be linked by the sizes of their sets and by how many hashes differ at least."""
     sizes = [F.col("a.size"), F.col("b.size")]
-    differing = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in _PARITY), F.lit(0))
     return ((100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-            & ((100 + percent) * differing <= (100 - percent) * (sizes[0] + sizes[1])))
+            & ((100 + percent) * _differing() <= (100 - percent) * (sizes[0] + sizes[1])))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -141,15 +147,23 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, shingle_words
 
 
 def _first_links(nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each node with the first one that has the same smallest hash, in any of three orders."""
+    """Pairs of each node with a close one that has the same smallest hash, for each of three orders of the hashes.
+
+    The nodes with one smallest hash elect up to ``PIVOTS`` of them, others in each order, and every node is paired
+    with the pivot that differs least. Its up to three pivots tie the groups around them together.
+    """
     own = F.struct("node", "size", *_PARITY)
     filed = nodes.select(own.alias("b"), F.posexplode("smallest").alias("order", "hash")).select(
         "b", F.struct("order", "hash").alias("key"))
-    firsts = materialise(filed.groupBy("key").agg(F.min("b").alias("a"), F.count("*").alias("docs"))
-                         .filter("docs > 1").select("key", "a"))
-    return join_small(filed, firsts, "key", "inner", ["b"]).filter(
-        (F.col("a.node") != F.col("b.node")) & _may_link(percent)).select(
-        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    ballot = F.pmod(F.xxhash64("b.node", "key.order"), F.lit(PIVOTS))
+    elected = filed.groupBy("key", ballot.alias("ballot")).agg(F.min("b").alias("a"), F.count("*").alias("docs"))
+    pivots = materialise(elected.groupBy("key").agg(F.collect_list("a").alias("pivots"), F.sum("docs").alias("docs"))
+                         .filter("docs > 1").select("key", "pivots"))
+    near = (join_small(filed, pivots, "key", "inner", ["b"]).select("key", "b", F.explode("pivots").alias("a"))
+            .filter((F.col("a.node") != F.col("b.node")) & _may_link(percent)))
+    return near.groupBy("key", F.col("b.node").alias("b")).agg(
+        F.min(F.struct(_differing().alias("differing"), F.col("a.node").alias("a"))).alias("pivot")).select(
+        F.least("pivot.a", "b").alias("a"), F.greatest("pivot.a", "b").alias("b")).distinct()
 
 
 def _unique_nodes(table: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
@@ -224,7 +238,8 @@ def _filed(prefixes: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidates(filed: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes in different components that share enough hashes of their prefixes: a, b and their roots."""
+    """Pairs a and b of nodes in different components that share enough hashes of their prefixes, and how many hashes
+    differ at least."""
     # A list of many documents is dealt into parts, and every two parts meet in a cell of their own.
     parts = F.floor(F.col("docs") / CELL_DOCS) + 1
     part = F.pmod(F.xxhash64("node"), parts)
@@ -238,10 +253,9 @@ def _candidates(filed: DataFrame, percent: int) -> DataFrame:
             & ((F.col("a.low") == F.col("a.high")) | (F.col("a.part") != F.col("b.part")))
             & (F.greatest("a.level", "b.level") <= matches) & _may_link(percent))
     shared = a.join(b, [*same_cell, fits]).select(
-        F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.least("a.root", "b.root").alias("root_a"),
-        F.greatest("a.root", "b.root").alias("root_b"), matches.alias("matches"))
-    return shared.groupBy("a", "b", "root_a", "root_b", "matches").count().filter("count >= matches").drop(
-        "matches", "count")
+        F.col("a.node").alias("a"), F.col("b.node").alias("b"), _differing().alias("differing"),
+        matches.alias("matches"))
+    return shared.groupBy("a", "b", "differing", "matches").count().filter("count >= matches").drop("matches", "count")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
@@ -266,18 +280,26 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     nodes = prefixes.drop("prefix", "id").dropDuplicates(["node"])
 
     links = _verified(materialise(_first_links(nodes, percent)), texts, nodes, shingle_words, percent)
-    filed = materialise(_with_root(_filed(prefixes, percent), components(links), "node", "root"))
-    candidates = materialise(_candidates(filed, percent))
-    # One candidate for every two components first: if it is a link, the others of these two need no verification.
-    first = materialise(candidates.dropDuplicates(["root_a", "root_b"]).select("a", "b"))
-    links = links.union(_verified(first, texts, nodes, shingle_words, percent))
     roots = components(links)
-    others = _with_root(_with_root(candidates.select("a", "b"), roots, "a", "root_a"), roots, "b", "root_b")
-    rest = materialise(others.filter("root_a != root_b").select("a", "b").join(first, ["a", "b"], "left_anti"))
-    if not rest.isEmpty():
-        roots = components(links.union(_verified(rest, texts, nodes, shingle_words, percent)))
-
-    counted = described.filter("node is not null").groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("rows"))
+    filed = materialise(_with_root(_filed(prefixes, percent), roots, "node", "root"))
+    left = materialise(_candidates(filed, percent))
+    # Of the candidates between two components the closest is verified first: if it is a link, the others need no
+    # verification. After two such turns all that are left are verified.
+    for closest_only in (True, True, False):
+        apart = _with_root(_with_root(left, roots, "a", "root_a"), roots, "b", "root_b").filter("root_a != root_b")
+        chosen = left = materialise(apart.select("a", "b", "differing", F.least("root_a", "root_b").alias("one"),
+                                                 F.greatest("root_a", "root_b").alias("other")))
+        if left.isEmpty():
+            break
+        if closest_only:
+            closest = F.min(F.struct("differing", "a", "b")).alias("pair")
+            chosen = materialise(left.groupBy("one", "other").agg(closest).select("pair.a", "pair.b"))
+            left = left.select("a", "b", "differing").join(chosen, ["a", "b"], "left_anti")
+        links = links.union(_verified(chosen.select("a", "b"), texts, nodes, shingle_words, percent))
+        roots = components(links)
+
+    counted = described.filter("node is not null").groupBy("node").agg(F.min("id").alias("first"),
+                                                                       F.count("*").alias("rows"))
     rooted = materialise(_with_root(counted, roots, "node", "root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.sum("rows").alias("rows"))
     named = materialise(rooted.select("node", "root").join(smallest.filter("rows > 1"), "root").select(

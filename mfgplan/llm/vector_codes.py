@@ -118,7 +118,7 @@ def _refined(vectors: DataFrame, codebooks: np.ndarray) -> np.ndarray:
             np.add.at(totals, slots, pieces.reshape(-1, length))
             counts += np.bincount(slots, minlength=len(counts))
         used = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(used), pa.array(counts[used]), pa.array(list(totals[used]), pa.list_(pa.int64()))],
+        yield pa.record_batch([used, counts[used], pa.array(list(totals[used]), pa.list_(pa.int64()))],
                               ["slot", "parts", "totals"])
 
     rows = (vectors.mapInArrow(sums, "slot long, parts long, totals array<long>").groupBy("slot")
