@@ -68,7 +68,7 @@ def parse_test_time(text: str | Column, name: str = "time") -> Column:
                   ).otherwise(parsed)
 
 
-def _second_of_day(ts: Column) -> Column:
+def second_of_day(ts: Column) -> Column:
     return F.hour(ts) * F.lit(3600) + F.minute(ts) * F.lit(60) + F.second(ts)
 
 
@@ -80,5 +80,5 @@ def minutes_between(start: str | Column, end: str | Column) -> Column:
     """
     a, b = col(start), col(end)
     seconds = (F.datediff(F.to_date(b), F.to_date(a)).cast(T.LongType()) * F.lit(86400)
-               + _second_of_day(b) - _second_of_day(a))
+               + second_of_day(b) - second_of_day(a))
     return seconds.cast(T.DoubleType()) / F.lit(60.0)

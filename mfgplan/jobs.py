@@ -16,11 +16,13 @@ Run parameters come from Spark settings, so a scheduler can pass them with ``--c
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mfgplan.plans import allocation, demand, forecasting, models, planning, quality, timeseries
+from mfgplan.plans import (allocation, audit, demand, explosion, forecasting, models, planning, quality, readiness,
+                           stock, timeseries)
 from mfgplan.session import dataset_space
 from mfgplan.sources import snapshots
 from mfgplan.sources.erp import Erp, load_erp, read_test_runs
@@ -486,3 +488,49 @@ def weekly_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = forecasting.checkpointed(timeseries.weekly_demand_grid(_weekly_series(spark, data_dir)))
     return forecasting.forecast_backtest(grid, holdout=timeseries.HORIZON, keys=timeseries.SERIES_KEYS,
                                          unit="Weeks", yearly=True, weekly=True)
+
+
+# What can start, what must be made or bought, and stock over time
+
+def job_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each open job's material is there, and when, following the jobs it waits on."""
+    return readiness.job_readiness(load_erp(spark, data_dir))
+
+
+def explode_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs to open and the parts to buy for everything that open jobs lack, level by level."""
+    return explosion.explode_shortages(load_erp(spark, data_dir))
+
+
+def project_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each needed component's stock over the dates of its needs and receipts."""
+    return stock.project_stock_balance(load_erp(spark, data_dir))
+
+
+def surplus_purchase_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open purchase releases, or the part of them, that no open job needs."""
+    return stock.surplus_purchase_releases(load_erp(spark, data_dir))
+
+
+def forecast_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each component's free supply lasts against the need forecast from the run date on."""
+    return stock.forecast_stock_cover(load_erp(spark, data_dir), run_date(spark))
+
+
+def test_bench_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many product tests ran at once per test area and day."""
+    return quality.test_bench_load(read_test_runs(spark, data_dir))
+
+
+FAULTY_ROWS = "planning_data_issues"
+
+
+def check_planning_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts the rows that planning drops or misjudges, per table, issue and company. The rows themselves are kept
+    for correction, one table each, and replace those of the previous check together."""
+    root = output_root(spark, data_dir, FAULTY_ROWS)
+    found = audit.bad_rows(load_erp(spark, data_dir))
+    snapshots.write_run(spark, root, {table: snapshots.parquet_writer(rows) for table, rows in found.items()})
+    counts = [audit.count_issues(spark.read.parquet(snapshots.current_path(spark, root, table)), table)
+              for table in found]
+    return reduce(DataFrame.unionByName, counts)

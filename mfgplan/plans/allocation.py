@@ -41,6 +41,11 @@ def supply_order() -> list[F.Column]:
             F.col("_line").asc(), F.col("_rel").asc(), F.col("SourceRef").asc()]
 
 
+def release_ref() -> F.Column:
+    """How allocations name a purchase release: order, line and release number."""
+    return F.concat_ws("-", *[F.col(c).cast("string") for c in ("PONum", "POLine", "PORelNum")])
+
+
 def supply_items(erp: Erp) -> DataFrame:
     """Stock, open purchase releases and open jobs as one list of positive supply quantities."""
     stock = stock_on_hand(erp).select(
@@ -49,9 +54,7 @@ def supply_items(erp: Erp) -> DataFrame:
         F.lit(SOURCE_ORDER["STOCK"]).alias("_src"), F.lit(None).cast(T.LongType()).alias("_po"),
         F.lit(None).cast(T.IntegerType()).alias("_line"), F.lit(None).cast(T.IntegerType()).alias("_rel"))
     releases = open_po_supply(erp).select(
-        *KEYS, F.lit("PO").alias("SourceType"),
-        F.concat_ws("-", F.col("PONum").cast("string"), F.col("POLine").cast("string"),
-                    F.col("PORelNum").cast("string")).alias("SourceRef"),
+        *KEYS, F.lit("PO").alias("SourceType"), release_ref().alias("SourceRef"),
         F.col("PromiseDt").alias("ReceiptDate"), F.col("RelQty").cast(QTY_SUM).alias("SupplyQty"),
         F.lit(SOURCE_ORDER["PO"]).alias("_src"), F.col("PONum").alias("_po"), F.col("POLine").alias("_line"),
         F.col("PORelNum").alias("_rel"))
@@ -65,6 +68,14 @@ def supply_items(erp: Erp) -> DataFrame:
             .filter((F.col("SupplyQty") > 0) & F.col("PartNum").isNotNull()))
 
 
+def free_supply(erp: Erp) -> DataFrame:
+    """Per company and component, ``AvailableQty``: all supply less all open requirements, negative if they exceed it."""
+    supply = supply_items(erp).groupBy(*KEYS).agg(F.sum("SupplyQty").alias("_supply"))
+    need = open_material_requirements(erp).groupBy(*KEYS).agg(F.sum("NeedQty").alias("_need"))
+    return supply.join(need, KEYS, "full").select(
+        *KEYS, (F.coalesce("_supply", F.lit(0)) - F.coalesce("_need", F.lit(0))).cast(QTY_SUM).alias("AvailableQty"))
+
+
 @dataclass(frozen=True)
 class SupplyPlan:
     """The allocation of one planning run and the demand ranges it was computed from."""

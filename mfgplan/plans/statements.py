@@ -1,9 +1,11 @@
 """Plain SQL statements of what some jobs compute, kept beside the jobs as their executable
 specification. They run on any SQL engine that has the extract tables registered under their names
-(``job_head``, ``job_mtl``, ...), and the tests compare each job with its statement."""
+(``job_head``, ``job_mtl``, ...), and the tests compare each job with its statement. A statement can build on
+another one: its name in braces stands for that statement's rows."""
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -15,4 +17,5 @@ def available() -> list[str]:
 
 def statement(name: str) -> str:
     """The SQL statement for job ``name``."""
-    return (resources.files("mfgplan.plans") / "sql" / f"{name}.sql").read_text()
+    text = (resources.files("mfgplan.plans") / "sql" / f"{name}.sql").read_text()
+    return re.sub(r"\{(\w+)\}", lambda other: f"({statement(other[1])})", text)

@@ -51,3 +51,23 @@ def test_durations_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [120.0, 15.0]
+
+
+def load(spark, times):
+    rows = [("Kestrel 2", "RF", "Pass", start, end) for start, end in times]
+    return {str(r.Date): (r.Runs, r.PeakRuns, r.BusyMinutes)
+            for r in quality.test_bench_load(spark.createDataFrame(rows, TEST_RUNS)).collect()}
+
+
+def test_bench_load_counts_tests_in_progress(spark):
+    day = "1/5/2024 "
+    assert load(spark, [(day + "10:00:00 AM", day + "11:00:00 AM"), (day + "10:30:00 AM", day + "12:00:00 PM"),
+                        (day + "11:00:00 AM", day + "11:30:00 AM")]) == {"2024-01-05": (3, 2, 180.0)}
+
+
+def test_bench_load_over_midnights_and_of_unusable_times(spark):
+    over_two_midnights = ("1/5/2024 11:00:00 PM", "1/7/2024 12:00:30 AM")
+    until_midnight = ("1/5/2024 11:30:00 PM", "1/6/2024 12:00:00 AM")
+    left_out = [("1/9/2024 1:00:00 PM", "1/9/2024 1:00:00 PM"), (None, "1/9/2024 1:00:00 PM"), ("1/9/2024 1:00:00 PM", "")]
+    assert load(spark, [over_two_midnights, until_midnight, until_midnight, *left_out]) == {
+        "2024-01-05": (3, 3, 120.0), "2024-01-06": (1, 1, 1440.0), "2024-01-07": (1, 1, 0.5)}
