@@ -47,6 +47,8 @@ COUNTED_AT_ONCE = 1 << 21
 CELL_DOCS = 1000
 # Documents with one smallest hash that the others are compared with first.
 PIVOTS = 32
+# Links that one task handles when components are formed.
+LINKS_PER_TASK = 100_000
 
 _PARITY = [f"parity{i}" for i in range(4)]
 _ORDERS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -280,12 +282,12 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     nodes = prefixes.drop("prefix", "id").dropDuplicates(["node"])
 
     links = _verified(materialise(_first_links(nodes, percent)), texts, nodes, shingle_words, percent)
-    roots = components(links)
+    roots = components(links, LINKS_PER_TASK)
     filed = materialise(_with_root(_filed(prefixes, percent), roots, "node", "root"))
     left = materialise(_candidates(filed, percent))
     # Of the candidates between two components the closest is verified first: if it is a link, the others need no
-    # verification. After two such turns all that are left are verified.
-    for closest_only in (True, True, False):
+    # verification. Then all that are left are verified.
+    for closest_only in (True, False):
         apart = _with_root(_with_root(left, roots, "a", "root_a"), roots, "b", "root_b").filter("root_a != root_b")
         chosen = left = materialise(apart.select("a", "b", "differing", F.least("root_a", "root_b").alias("one"),
                                                  F.greatest("root_a", "root_b").alias("other")))
@@ -296,7 +298,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
             chosen = materialise(left.groupBy("one", "other").agg(closest).select("pair.a", "pair.b"))
             left = left.select("a", "b", "differing").join(chosen, ["a", "b"], "left_anti")
         links = links.union(_verified(chosen.select("a", "b"), texts, nodes, shingle_words, percent))
-        roots = components(links)
+        roots = components(links, LINKS_PER_TASK)
 
     counted = described.filter("node is not null").groupBy("node").agg(F.min("id").alias("first"),
                                                                        F.count("*").alias("rows"))
