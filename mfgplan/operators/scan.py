@@ -25,7 +25,7 @@ from mfgplan.session import checkpoint_dir
 
 _SLICE = "__scan_slice"
 
-# Parts that the rows of one key are dealt over in a join with a small table.
+# Parts that the rows of one key are dealt over in a join with a small table, at least.
 SPREAD = 16
 
 
@@ -40,11 +40,13 @@ def spread_join(large: DataFrame, small: DataFrame, keys: Sequence[str], spread:
                 how: str = "left") -> DataFrame:
     """Joins ``large`` to the row or rows that ``small`` has per key (null keys match each other).
 
-    The rows of one key are dealt over ``SPREAD`` parts by a hash of the ``spread`` columns, and ``small`` is
-    repeated for each part, so a key with a large share of the rows does not fill one task.
+    The rows of one key are dealt over parts by a hash of the ``spread`` columns, and ``small`` is repeated for each
+    part, so a key with a large share of the rows does not fill one task. There are ``SPREAD`` parts, or a quarter of
+    the session's shuffle partitions if that is more.
     """
-    dealt = large.withColumn("__part", F.pmod(F.xxhash64(*spread), F.lit(SPREAD)).cast("int"))
-    repeated = small.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    parts = max(SPREAD, _partitions(large, None) // 4)
+    dealt = large.withColumn("__part", F.pmod(F.xxhash64(*spread), F.lit(parts)).cast("int"))
+    repeated = small.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     return null_safe_join(dealt, repeated, [*keys, "__part"], how).drop("__part")
 
 

@@ -145,7 +145,10 @@ def _short_buckets(erp: Erp) -> tuple[DataFrame, DataFrame, DataFrame]:
     needed = lines.select(*keys).distinct()
     available = (F.coalesce("Stock", F.lit(0)).cast(QTY_SUM) * F.coalesce("Releases", F.lit(1))
                  + F.coalesce("BucketQty", F.lit(0))).cast(QTY_SUM)
-    supply = (needed.join(buckets, keys, "left").join(stock, keys, "left")
+    # Buckets are the left side of both joins, where adaptive execution can split a component that has very many.
+    single = needed.join(buckets.select(*keys).distinct(), keys, "left_anti").select(
+        *keys, *[F.lit(None).cast(buckets.schema[c].dataType).alias(c) for c in ("BucketDate", "BucketQty", "Releases")])
+    supply = (buckets.join(needed, keys, "left_semi").unionByName(single).join(stock, keys, "left")
               .select(*keys, "BucketDate", "BucketQty", available.alias("AvailableQty")))
     ranked = running_sums(supply, keys, [F.col("AvailableQty").asc(), F.col("BucketDate").asc_nulls_first(),
                                          F.col("BucketQty").asc_nulls_first()], {"Rank": F.lit(1)})
@@ -203,7 +206,7 @@ def short_material_lines(erp: Erp) -> DataFrame:
     totals = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("Buckets"), F.min("AvailableQty").alias("_least"))
     counted = lines.join(short_counts, ["Company", "JobNum", "MtlSeq"]).withColumn("Rank", F.col("_short"))
     last = null_safe_join(counted, ranked.select(*keys, "Rank", "AvailableQty"), [*keys, "Rank"])
-    return null_safe_join(last, totals, keys).select(
+    return spread_join(last, totals, keys, ["JobNum", "MtlSeq"], "inner").select(
         "Company", "JobNum", "MtlSeq", "PartNum", "RevisionNum", "ReqDueDate", "MtlPartNum", "ReqDate", "RequiredQty",
         "Buckets", F.col("_short").cast("bigint").alias("ShortBuckets"),
         (F.col("RequiredQty") - F.col("AvailableQty")).cast(QTY_SUM).alias("MinShortQty"),
