@@ -114,6 +114,8 @@ def read_token_files(manifest: DataFrame, id_column: str = "doc_id") -> DataFram
                                       ["id", "start", "n_tokens", "ids"])
                 at = to
 
-    files = manifest.select("file", "width", "base").repartition("file")
+    # The manifest is tiny and its files are not: without a number, adaptive execution would read all in one task.
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = manifest.select("file", "width", "base").repartition(tasks, "file")
     read = files.mapInArrow(read_parts, "id long, start long, n_tokens long, ids binary")
     return read.withColumnRenamed("id", id_column)
