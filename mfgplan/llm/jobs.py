@@ -58,10 +58,14 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's host, path, list rule and verdict. Pages labelled toxic or of low quality are unwanted."""
-    labels = read(spark, folder, "labels").select(
-        F.col("doc_id").alias("page_id"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("unwanted"))
-    return url_filters.judge_urls(read(spark, folder, "pages"), labels)
+    """Every page's host, path, list rule and verdict. A page shows the document whose number is the first in its
+    path, and is unwanted if that document is labelled toxic or of low quality."""
+    pages = read(spark, folder, "pages")
+    number = F.regexp_extract(url_filters.host_and_path(F.col("url"))[1], r"/(\d{1,18})\b", 1)
+    shown = pages.select("page_id", F.when(number != "", number).cast("long").alias("doc_id"))
+    labels = shown.join(read(spark, folder, "labels"), "doc_id").select(
+        "page_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("unwanted"))
+    return url_filters.judge_urls(pages, labels)
 
 
 def write_and_read_tokens(spark: SparkSession, folder: str) -> DataFrame:

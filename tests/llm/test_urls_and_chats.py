@@ -1,6 +1,6 @@
 """URL verdicts and formatted reply trees on small made-up rows."""
 
-from mfgplan.llm import chat_format, url_filters
+from mfgplan.llm import chat_format, jobs, url_filters
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,17 @@ def test_rules_of_the_list_and_mined_rules(spark):
     assert unlabelled.count() == 0
 
 
+def test_pages_are_judged_by_the_documents_they_show(spark, tmp_path):
+    """Documents under 40 are of low quality and stand on casino pages, whose own numbers count down."""
+    urls = [(999 - i, f"http://{'casino' if i < 40 else 'library'}.org/en/{i}?ref=x") for i in range(80)]
+    urls += [(0, "http://casino.org/en/500"), (1, "http://casino.org/new"), (2, None)]
+    spark.createDataFrame(urls, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    labels = [(i, int(i >= 40), 0) for i in range(80)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    blocked = {r.page_id for r in jobs.judge_page_urls(spark, str(tmp_path)).collect() if r.verdict == "block"}
+    assert blocked == {999 - i for i in range(40)} | {0, 1}
+
+
 def tree(spark, rows):
     return spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")
 
