@@ -7,13 +7,22 @@ the passage, since ``k`` edits shift it by at most ``k``. So the shared q-grams
 bands of ``2 * (k + 1)`` diagonals, bands below the bound are ruled out, and the others are verified by an
 alignment that keeps to the band.
 
+A q-gram that a passage repeats counts once, so indented code and ruled lines do not pair with themselves, and
+a passage that mostly repeats itself is allowed fewer edits: as many as leave half of the bound.
+
 The passages are the query set: they are read in blocks of bounded size, and every document is searched for
-each block where it lies, without a shuffle. Letters A-Z and white space are levelled before comparing.
-Passages shorter than ``MIN_PASSAGE`` characters (or null) are never found, and null texts hold none.
+each block where it lies, without a shuffle. Before comparing, letters A-Z are lower-cased, each stretch of
+white space becomes one space, and a sign repeated more than three times in a row is cut to three.
+
+Passages under ``SHORT`` characters are found without edits and as whole words only; those under ``Q``, which
+ordinary prose holds by chance, only where they make up a line. Null and blank passages are never found, and
+null texts hold none.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,20 +35,36 @@ from mfgplan.llm.frames import join_small, materialise
 
 Q = 10
 EDIT_SHARE = 0.08
-MIN_PASSAGE = 24
+SHORT = 24
 # Characters of passages searched for at once, and of text looked at in one step.
 BLOCK_CHARS = 2_000_000
 _STEP_CHARS = 1 << 20
+# Pairs of equal q-grams looked at in one step.
+_STEP_PAIRS = 1 << 21
+# Q-grams in more passages than this are left out where a passage has enough others.
+_COMMON = 16
 _TABLE_BITS = 22
 _FAR = 1 << 30
 
 
-def levelled(text: str) -> np.ndarray:
-    """Code points with A-Z lower-cased and white space as space; places stay as they are."""
+def levelled(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The code points that are compared, and the place in the text of each."""
     chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).copy()
     chars[(chars >= 65) & (chars <= 90)] += 32
     chars[(chars >= 9) & (chars <= 13)] = 32
-    return chars
+    repeats = np.zeros(len(chars), bool)
+    repeats[1:] = chars[1:] == chars[:-1]
+    sign = (chars < 48) | (chars > 57) & (chars < 97) | (chars > 122) & (chars < 128)
+    fourth = repeats & sign
+    fourth[2:] &= repeats[1:-1]
+    fourth[3:] &= repeats[1:-2]
+    fourth[:3] = False
+    places = np.flatnonzero(~np.where(chars == 32, repeats, fourth))
+    return chars[places], places
+
+
+def _line_key(line: str) -> str:
+    return " ".join(line.split()).lower()
 
 
 def _grams(chars: np.ndarray) -> np.ndarray:
@@ -66,19 +91,49 @@ class PassageIndex:
     """The q-grams of a block of passages, sorted, with a bit table in front of them."""
 
     def __init__(self, passages: list[str], edit_share: float = EDIT_SHARE) -> None:
-        self.chars = [levelled(p) for p in passages]
-        length = np.array([len(c) for c in self.chars], np.int64)
-        # The budget is kept low enough for the bound on shared q-grams to be at least one.
-        self.edits = np.minimum((length * edit_share).astype(np.int64), (length - Q) // Q)
-        self.least = length - Q + 1 - self.edits * Q
-        grams = [_grams(c) for c in self.chars]
+        self.chars = [levelled(p.strip())[0] for p in passages]
+        # Passages without a q-gram, by their text.
+        self.lines: dict[str, list[int]] = {}
+        for i, chars in enumerate(self.chars):
+            if 0 < len(chars) < Q:
+                self.lines.setdefault(_line_key(passages[i]), []).append(i)
+        self.length = np.array([len(c) for c in self.chars], np.int64)
+        grams = [_grams(c) if len(c) >= Q else np.zeros(0, np.uint64) for c in self.chars]
         order = np.argsort(joined := np.concatenate(grams), kind="stable")
-        self.passage = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
-        self.keys, self.first, self.count = np.unique(joined[order], return_index=True, return_counts=True)
+        keys = joined[order]
+        passage = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
+        place = np.concatenate([np.arange(len(g)) for g in grams])[order]
+        # Of a q-gram that a passage repeats, only the first place counts.
+        first = np.ones(len(keys), bool)
+        first[1:] = (keys[1:] != keys[:-1]) | (passage[1:] != passage[:-1])
+        keys, passage, place = keys[first], passage[first], place[first]
+        distinct = np.bincount(passage, minlength=len(grams))
+        # The budget is kept low enough for the bound on shared q-grams to be at least one, and at least half of
+        # what it is without repeats.
+        edits = np.clip((self.length * edit_share).astype(np.int64), 0, np.maximum(self.length - Q, 0) // Q)
+        bound = self.length - Q + 1 - edits * Q
+        self.edits = np.clip((distinct - (bound + 1) // 2) // Q, 0, edits)
+        self.edits[self.length < SHORT] = 0
+        self.least = distinct - self.edits * Q
+        spared = self._spared(keys, passage)
+        self.least -= np.bincount(passage[spared], minlength=len(grams))
+        self.passage, self.place = passage[~spared], place[~spared]
+        self.keys, self.first, self.count = np.unique(keys[~spared], return_index=True, return_counts=True)
         self.known = np.zeros(1 << _TABLE_BITS, bool)
         self.known[self.keys >> np.uint64(64 - _TABLE_BITS)] = True
-        self.overlap = int(length.max() + 3 * self.edits.max() + 3)
+        self.overlap = int(self.length.max() + 3 * self.edits.max() + 3)
+
+    def _spared(self, keys: np.ndarray, passage: np.ndarray) -> np.ndarray:
+        """Marks each passage's commonest q-grams, up to half of its bound: the others then still reach the rest
+        of the bound wherever the passage is."""
+        _, number, count = np.unique(keys, return_inverse=True, return_counts=True)
+        common = np.flatnonzero(count[number] > _COMMON)
+        common = common[np.lexsort((-count[number[common]], passage[common]))]
+        owner = passage[common]
+        rank = np.arange(len(common)) - np.searchsorted(owner, owner)
+        spared = np.zeros(len(keys), bool)
+        spared[common[rank < self.least[owner] // 2]] = True
+        return spared
 
     def _regions(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Passage and first diagonal of each band that reaches the passage's bound."""
@@ -87,20 +142,33 @@ class PassageIndex:
         key = np.minimum(np.searchsorted(self.keys, grams[at]), len(self.keys) - 1)
         hit = self.keys[key] == grams[at]
         at, key = at[hit], key[hit]
+        # Steps of bounded size; each reads on for the length of a passage, so every match lies whole in one.
+        pairs = np.cumsum(self.count[key])
+        found, low = [np.zeros(0, np.int64)], 0
+        while low < len(at):
+            seen = pairs[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(pairs, seen + _STEP_PAIRS, side="right")))
+            top = int(np.searchsorted(at, at[high - 1] + self.overlap, side="right"))
+            found.append(self._bands(at[low:top], key[low:top]))
+            low = high if top < len(at) else top
+        starts = np.unique(np.concatenate(found))
+        passage = starts >> 40
+        return passage, (starts & ((1 << 40) - 1)) * (self.edits[passage] + 1) - self.overlap
+
+    def _bands(self, at: np.ndarray, key: np.ndarray) -> np.ndarray:
+        """Codes (passage, band) of the bands in which enough different q-grams are shared."""
         times = self.count[key]
         entry = np.repeat(self.first[key] - (np.cumsum(times) - times), times) + np.arange(times.sum())
-        passage = self.passage[entry]
-        width = self.edits[passage] + 1
-        band = (np.repeat(at, times) - self.place[entry] + self.overlap) // width
-        codes, shared = np.unique((passage << 40) | band, return_counts=True)
+        band = (np.repeat(at, times) - self.place[entry] + self.overlap) // (self.edits[self.passage[entry]] + 1)
+        once = np.unique((entry << 32) | band)
+        codes, shared = np.unique((self.passage[once >> 32] << 40) | (once & 0xFFFFFFFF), return_counts=True)
         # A region spans two neighbouring bands of half the width, either of which may be empty.
         starts = np.unique(np.concatenate([codes, codes - 1]))
-        total = sum(np.where(codes[np.minimum(np.searchsorted(codes, c), len(codes) - 1)] == c,
-                             shared[np.minimum(np.searchsorted(codes, c), len(codes) - 1)], 0)
-                    for c in (starts, starts + 1)) if len(codes) else np.zeros(0, int)
-        starts = starts[total >= self.least[starts >> 40]]
-        passage = starts >> 40
-        return passage, (starts & ((1 << 40) - 1)) * (self.edits[passage] + 1) - self.overlap
+        total = np.zeros(len(starts), np.int64)
+        for code in (starts, starts + 1):
+            near = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
+            total += np.where(codes[near] == code, shared[near], 0)
+        return starts[total >= self.least[starts >> 40]]
 
     def search(self, text: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(passage, start, end, edits) of every passage in the text, the best of overlapping places."""
@@ -116,13 +184,22 @@ class PassageIndex:
                     found.setdefault(p, []).append(hit)
         best = []
         for p, hits in found.items():
-            end = -1
-            for hit in sorted(hits, key=lambda h: (h[2], h[0])):
-                if all(hit[1] <= b[1] or hit[0] >= b[2] for b in best if b[0] == p):
-                    best.append((p, *hit))
+            taken: list[tuple[int, int]] = []
+            for start, end, edits in sorted(set(hits), key=lambda h: (h[2], h[0])):
+                i = bisect_left(taken, (start, end))
+                free = (i == 0 or taken[i - 1][1] <= start) and (i == len(taken) or taken[i][0] >= end)
+                if free and (self.length[p] >= SHORT or _stands_alone(text, start, end)):
+                    taken.insert(i, (start, end))
+                    best.append((p, start, end, edits))
         return best
 
 
+def _stands_alone(text: np.ndarray, start: int, end: int) -> bool:
+    """Whether no letter or digit touches [start, end)."""
+    around = [*text[max(0, start - 1):start].tolist(), *text[end:end + 1].tolist()]
+    return not any(c < _FAR and chr(c).isalnum() for c in around)
+
+
 def align(text: np.ndarray, passages: list[np.ndarray], diagonals: np.ndarray,
           edits: np.ndarray) -> list[tuple[int, int, int]]:
     """Fewest edits that turn a part of the text into each passage, with the part's start and end.
@@ -161,26 +238,31 @@ def find_passages(texts: list[str], index: PassageIndex) -> list[Match]:
     """Every passage of the index in every text. Short texts are searched together, long ones in parts
     that overlap by more than a passage."""
     matches: dict[tuple[int, int, int], Match] = {}
-    group: list[tuple[int, int, np.ndarray]] = []
+    group: list[tuple[int, np.ndarray, np.ndarray]] = []
     size = 0
 
     def search_group() -> None:
         gap = np.full(Q, _FAR + 2, np.uint32)
-        text = np.concatenate([x for _, _, chars in group for x in (chars, gap)])
-        ends = np.cumsum([len(chars) + Q for _, _, chars in group])
+        text = np.concatenate([x for _, chars, _ in group for x in (chars, gap)])
+        ends = np.cumsum([len(chars) + Q for _, chars, _ in group])
         for passage, start, end, edits in index.search(text):
             i = int(np.searchsorted(ends, start, side="right"))
-            document, offset, chars = group[i]
+            document, chars, places = group[i]
             base = int(ends[i]) - len(chars) - Q
-            start, end = start - base + offset, min(end - base, len(chars)) + offset
+            start, end = int(places[start - base]), int(places[min(end - base, len(chars)) - 1]) + 1
             matches[document, passage, end] = Match(document, passage, start, end, edits)
 
     for document, text in enumerate(texts):
-        chars = levelled(text)
+        for m in re.finditer(r"[^\n]+", text) if index.lines else ():
+            for passage in index.lines.get(_line_key(m.group()), ()):
+                start = m.end() - len(m.group().lstrip())
+                end = m.start() + len(m.group().rstrip())
+                matches[document, passage, end] = Match(document, passage, start, end, 0)
+        chars, places = levelled(text)
         for at in range(0, max(1, len(chars) - index.overlap), _STEP_CHARS):
-            part = chars[at:at + _STEP_CHARS + index.overlap]
-            group.append((document, at, part))
-            size += len(part)
+            part = slice(at, at + _STEP_CHARS + index.overlap)
+            group.append((document, chars[part], places[part]))
+            size += len(chars[part])
             if size >= _STEP_CHARS:
                 search_group()
                 group, size = [], 0
@@ -199,7 +281,7 @@ def passages_in_documents(docs: DataFrame, passages: DataFrame, id_column: str =
     is empty.
     """
     items = passages.select(F.col(item_column).cast("long").alias("item"), F.col(passage_column).alias("text"))
-    items = materialise(items.filter(F.length("text") >= MIN_PASSAGE))
+    items = materialise(items.filter(F.col("text").rlike(r"\S")))
     blocks = 1 + int(items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]) // BLOCK_CHARS
     selected = docs.select(F.col(id_column).cast("long").alias("id"),
                            F.coalesce(F.col(text_column), F.lit("")).alias("text"))
