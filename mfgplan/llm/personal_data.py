@@ -4,7 +4,8 @@ Patterns mark candidate spans: e-mail and IP addresses, payment cards and phone
 forms, and looser forms of each that may or may not be personal. Three labelers vote on every candidate:
 
 * the regex labeler on its form (checksums, value ranges, digit counts);
-* the gazetteer labeler on known parts (mail providers and domain endings, card prefixes, area codes);
+* the gazetteer labeler on known parts (mail providers and domain endings, card prefixes, service area codes,
+  networks that belong to no one);
 * the context labeler on the words before it ("phone", "card", "version", "order", ...).
 
 Expectation-maximisation estimates from their agreement alone how reliable each labeler is and how likely
@@ -16,13 +17,16 @@ Votes and features take few values, so each candidate is reduced to a small patt
 summarised as a count per code (at most ``PATTERNS`` rows), which is all that estimation needs, and
 the decision is one boolean per code. Texts are read once, where they lie.
 
-Null texts are empty and hold nothing. Repeated rows are searched each. An empty table gives an empty result.
+Searching takes time in proportion to a text's length, also for very long texts and long rows of digits. Null
+texts are empty and hold nothing. Repeated rows are searched each. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +41,8 @@ EMAIL, IP, CARD, PHONE = range(4)
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A match never starts within a row of digits, since it would have started with the row.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -47,9 +52,18 @@ _SPELLED_EMAIL = re.compile(
 _SPELLED_AT = re.compile(r"[(\[]at[)\]]", re.IGNORECASE)
 _THREE_DIGITS = re.compile(r"[0-9]{3}")
 _LOCAL_PHONE = re.compile(r"(?<![0-9A-Za-z+.-])\(?[0-9]{2,4}\)?[ ./-][0-9]{3,4}[ ./-][0-9]{3,4}(?![0-9A-Za-z.-])")
-
-# Parts that speak for a span being personal.
-_MAIL_ENDINGS = ("com", "net", "org", "edu", "de", "fr", "es", "uk", "io")
+_BRACKETED_IP = re.compile(r"(?<![0-9.])[0-9]{1,3}(?:[(\[]\.[)\]][0-9]{1,3}){3}(?![0-9.])")
+_DOTTED_CARD = re.compile(r"(?<![0-9.])[0-9]{4}([./_])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9.])")
+
+# Mail providers for private persons, and common domain endings.
+_PROVIDERS = re.compile(r"\b(aol|freenet|gmail|gmx|googlemail|hotmail|icloud|laposte|live|mail|orange|outlook|proton|"
+                        r"protonmail|t-online|terra|web|yahoo|yandex)\b[^A-Za-z0-9]*(dot[^A-Za-z0-9]*)?[A-Za-z]+$",
+                        re.IGNORECASE)
+_MAIL_ENDING = re.compile(r"\b(com|net|org|edu|de|fr|es|uk|io|it|nl|ch|at|mx|ca)$", re.IGNORECASE)
+# Area codes of toll-free and paid services, which are no person's number.
+_SERVICE_CODES = ("800", "833", "844", "855", "866", "877", "888", "900")
+# Private, loopback and unassigned networks.
+_NO_ONES_NETWORK = re.compile(r"(0|10|127|192\.168|169\.254|172\.(1[6-9]|2[0-9]|3[01]))\.")
 _CARD_PREFIXES = ("4", "51", "52", "53", "54", "55", "34", "37", "6011", "65")
 # Words before a span that speak for and against it.
 _FOR = re.compile(r"\b(e-?mail|mail|contact|phone|tel|telephone|call|fax|mobile|card|visa|mastercard|ip|"
@@ -115,7 +129,12 @@ def loose_spans(text: str, strict: list[Span]) -> list[Span]:
         found += [Span(*m.span(), EMAIL, False) for m in _SPELLED_EMAIL.finditer(text)]
     if _THREE_DIGITS.search(text):
         found += [Span(*m.span(), PHONE, False) for m in _LOCAL_PHONE.finditer(text)]
-    return [f for f in found if not any(f.start < s.end and s.start < f.end for s in strict)]
+        found += [Span(*m.span(), CARD, False) for m in _DOTTED_CARD.finditer(text)]
+    if ".]" in text or ".)" in text:
+        found += [Span(*m.span(), IP, False) for m in _BRACKETED_IP.finditer(text)]
+    # The furthest end of the strict spans up to each one tells whether any reaches into a candidate.
+    starts, ends = [s.start for s in strict], [0, *accumulate((s.end for s in strict), max)]
+    return [f for f in found if ends[bisect_left(starts, f.end)] <= f.start]
 
 
 def votes(text: str, span: Span) -> tuple[int, int, int]:
@@ -123,14 +142,17 @@ def votes(text: str, span: Span) -> tuple[int, int, int]:
     body, before = text[span.start:span.end], text[max(0, span.start - _CONTEXT_CHARS):span.start]
     digits = _digits(body)
     if span.kind == EMAIL:
-        form, known = span.strict or 2, body.rstrip(")]").lower().endswith(_MAIL_ENDINGS) or 2
+        form, known = span.strict or 2, bool(_PROVIDERS.search(body) or _MAIL_ENDING.search(body)) or 2
     elif span.kind == IP:
-        form, known = int(not body.startswith("0")), 0 if body.count(".0") > 1 else 2
+        parts = [p for p in re.split("[^0-9]+", body) if p]
+        form = int(body[0] != "0" and all(int(p[-4:]) <= 255 for p in parts))
+        known = 0 if _NO_ONES_NETWORK.match(".".join(parts)) else 2
     elif span.kind == CARD:
-        form, known = int(len(digits) in (15, 16)), int(digits.startswith(_CARD_PREFIXES))
+        form, known = int(len(digits) in (15, 16) and _passes_luhn(digits)), int(digits.startswith(_CARD_PREFIXES))
     else:
         form = int(span.strict or len(digits) == 10)
-        known = 1 if span.strict or "(" in body else 2
+        own = digits[1:] if body.startswith("+1") else digits
+        known = 0 if own.startswith(_SERVICE_CODES) else 1 if span.strict or "(" in body else 2
     context = 0 if _AGAINST.search(before) else 1 if _FOR.search(before) else 2
     return int(form), int(known), context
 
