@@ -192,7 +192,7 @@ def test_lines_that_a_site_repeats_go(spark):
     pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r.doc_id: (r.text, r.n) for r in line_dedup.drop_boilerplate(pages, dropped_column="n").collect()}
     assert got[0] == ("own 0\n\n own too 0", 1)
-    assert got[10] == ("MENU", 0) and got[11] == ("MENU\nalone", 0) and got[12] == (None, 0) and got[13] == ("MENU\nx", 0)
+    assert got[10] == ("", 1) and got[11] == ("MENU\nalone", 0) and got[12] == (None, 0) and got[13] == ("MENU\nx", 0)
 
 
 def test_a_licence_line_on_one_page_in_a_hundred_goes(spark):
@@ -217,6 +217,21 @@ def test_near_copies_on_a_third_of_a_site_leave_one_whole_document(spark):
     assert sum(i >= 30 for i in kept) == 60 and not any("MENU" in t for t in kept.values())
 
 
+def test_copied_prose_stays_and_a_long_menu_goes(spark):
+    rng = random.Random(12)
+    passage, menu = [prose(rng, 12) for _ in range(5)], [f"menu entry {i}" for i in range(9)]
+    own = [[prose(rng, 9) + f" {i}", f"{i} " + prose(rng, 9)] for i in range(40)]
+    # The entries stand in another order on every page.
+    texts = [[own[i][0], *(passage if i % 2 else []), own[i][1]] for i in range(40)]
+    shown = ["\n".join(x for line in t for x in ([line] if line in passage else [line, rng.choice(menu)])) for t in texts]
+    pages = spark.createDataFrame([(i, t, "a") for i, t in enumerate(shown)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text.split("\n") for r in line_dedup.drop_boilerplate(pages, min_pages=3).collect()}
+    kept = [line for t in got.values() for line in t]
+    assert all(set(passage) <= set(got[i]) for i in range(1, 40, 2))
+    assert all(line in got[i] for i in range(40) for line in own[i])
+    assert sum(line in menu for line in kept) <= 4
+
+
 def test_passages_are_found_with_edits(spark):
     rng = random.Random(8)
     passages = [prose(rng, 30) for _ in range(5)]
