@@ -167,13 +167,15 @@ def unique_rows(df: DataFrame, name: str, columns: list[str], where: Column | No
     dropping repeated projections gives the same rows as de-duplicating whole records, while shuffling
     only the rows and columns the job needs. The rows are hash-partitioned on ``cluster`` (by default
     the key), which is also what a following join or aggregation on those columns needs, so the
-    de-duplication and that step share one shuffle.
+    de-duplication and that step share one shuffle. It has all of the session's shuffle partitions: merged by
+    their compressed size, they would hold several times that size in the memory of one task.
     """
     missing = [k for k in KEYS[name] if k not in columns]
     if missing:
         raise ValueError(f"columns of {name} must include its key; missing {missing}")
     rows = df.filter(where) if where is not None else df
-    return rows.select(*columns).repartition(*(cluster or KEYS[name])).distinct()
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.select(*columns).repartition(partitions, *(cluster or KEYS[name])).distinct()
 
 
 @dataclass(frozen=True)
