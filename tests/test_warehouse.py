@@ -54,3 +54,12 @@ def test_outputs_of_an_extract_given_as_a_pattern_can_be_read_back(spark):
     root = dataset_space(spark, "/extracts/{2018,2019}") + "/numbers"
     snapshots.replace_parquet(spark.range(7), root)
     assert spark.read.parquet(snapshots.current_file(spark, root)).count() == 7
+
+
+def test_a_cluster_without_a_warehouse_folder_keeps_outputs_in_the_checkpoint_folder(spark, monkeypatch):
+    shared = session.checkpoint_dir(spark)
+    monkeypatch.setattr(session, "_is_local", lambda spark: False)
+    root = session.warehouse(spark.newSession())
+    assert root.startswith(shared)
+    snapshots.replace_parquet(spark.range(7), f"{root}/numbers")
+    assert spark.read.parquet(snapshots.current_file(spark, f"{root}/numbers")).count() == 7
