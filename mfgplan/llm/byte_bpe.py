@@ -1,10 +1,10 @@
 """Byte-level BPE: encoding by corpus-level merge replay, and decoding.
 
 A rank file lists byte strings; two neighbouring tokens whose joined bytes are listed may merge, lowest rank
-first. Instead of searching every word for its best pair again and again, the distinct words of a corpus
-slice are encoded together: an inverted index leads from each token pair to all its places in the words, and
-the merges are applied in rank order, each to all its places at once. Only the neighbours of a merged pair
-are looked at again.
+first. The merges are replayed for the distinct words of a corpus slice together. Words of usual length advance
+side by side, each by its next merge in rank order. For long words, an inverted index leads from each token pair
+to all its places, and the merges are applied in rank order, each to all its places at once. Only the neighbours
+of a merged pair are looked at again.
 
 Each task replays the merges for the words it has not met before and keeps their ids, so the work grows with
 the distinct words, not with the text. Texts are read where they lie, without a shuffle.
@@ -26,13 +26,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mfgplan.llm.vocabulary import PIECE, looked_up, shared_cache, small_batches
+from mfgplan.llm.vocabulary import PIECE, looked_up, small_batches
 
 # Contractions, words, numbers and other signs with a space before them, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Words and pieces of text whose ids a Python worker keeps, each.
+# Words and pieces of text whose ids a task keeps, each. Kept longer, they would only take memory from later steps.
 KNOWN_WORDS = 300_000
+# Bytes of the words that are merged side by side, group by group; longer ones need the inverted index.
+WORD_SIZES = (8, 16, 32)
 
 
 @lru_cache(maxsize=2)
@@ -43,10 +45,10 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """One word on its own: the lowest-ranked pair merges, the leftmost of equals, until none is left."""
-    parts = [word[i:i + 1] for i in range(len(word))]
+    parts, none = [word[i:i + 1] for i in range(len(word))], 1 << 32
     while len(parts) > 1:
-        rank, at = min((ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-        if rank == len(ranks):
+        rank, at = min((ranks.get(a + b, none), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+        if rank == none:
             break
         parts[at:at + 2] = [parts[at] + parts[at + 1]]
     return [ranks[p] for p in parts]
@@ -62,6 +64,14 @@ class MergeTable:
         self.pairs = {(ranks[token[:i]] << 32) | ranks[token[i:]]: rank for token, rank in ranks.items()
                       for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
         self.first = np.array([ranks.get(bytes([i, j]), -1) for i in range(256) for j in range(256)])
+        self.codes = np.array(sorted(self.pairs), np.int64)
+        self.made = np.array([*map(self.pairs.get, self.codes.tolist()), -1], np.int64)
+
+    def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ids that pairs of ids merge into, or -1. An id of -1 merges with none."""
+        codes = left << 32 | right
+        at = np.searchsorted(self.codes, codes)
+        return np.where(self.codes.take(at, mode="clip") == codes, self.made[at], -1) if len(self.codes) else at - 1
 
 
 @lru_cache(maxsize=2)
@@ -72,6 +82,59 @@ def merge_table(content: bytes) -> MergeTable:
 def replay_merges(words: list[bytes], table: MergeTable) -> list[bytes]:
     """Token ids of each word (little-endian, 32 bits), found for all words together by applying the merges in
     rank order."""
+    found: list[bytes] = [b""] * len(words)
+    groups = np.searchsorted(WORD_SIZES, [len(w) for w in words])
+    for group in range(len(WORD_SIZES) + 1):
+        places = np.flatnonzero(groups == group).tolist()
+        merge = _merge_side_by_side if group < len(WORD_SIZES) else _merge_by_index
+        for place, ids in zip(places, merge([words[i] for i in places], table)):
+            found[place] = ids
+    return found
+
+
+def _merge_side_by_side(words: list[bytes], table: MergeTable) -> list[bytes]:
+    """:func:`replay_merges` for words of similar, small size: each step applies the next merge of every word."""
+    if not words:
+        return []
+    lengths = np.array([len(w) for w in words])
+    rows, n = int(lengths.max()) + 2, len(words)
+    # One column per word. Its bytes have rows 1 to its length; the rows around them hold no id.
+    chars = np.zeros((rows, n), np.int64)
+    chars[1:-1] = np.array(words, f"S{rows - 2}").view(np.uint8).reshape(n, rows - 2).T
+    row = np.arange(rows)[:, None]
+    ids = np.where((row > 0) & (row <= lengths), table.byte_ids[chars], -1)
+    ranks = np.full((rows, n), -1)
+    ranks[1:-1] = np.where(row[1:-1] < lengths, table.first[chars[1:-1] << 8 | chars[2:]], -1)
+    # The least of a word's values is its next merge: lowest rank first, then leftmost.
+    none = np.iinfo(np.int64).max
+    waiting = np.where(ranks >= 0, ranks * rows + row, none)
+    ids, after, before = ids.ravel(), np.repeat(row + 1, n, axis=1).ravel(), np.repeat(row - 1, n, axis=1).ravel()
+    column = np.arange(n)
+    while True:
+        following = waiting.min(axis=0)
+        left = np.flatnonzero(following < none)
+        if not len(left):
+            break
+        if 4 * len(left) < 3 * len(column):  # finished words are left out
+            waiting, column, following = waiting[:, left], column[left], following[left]
+            left = np.arange(len(left))
+        own = column[left]
+        rank, i = np.divmod(following[left], rows)
+        j, h = after[i * n + own], before[i * n + own]
+        k = after[j * n + own]
+        ids[i * n + own], ids[j * n + own] = rank, -1
+        after[i * n + own], before[k * n + own] = k, i
+        waiting[j, left] = none
+        for at, made in ((i, table.merged(rank, ids[k * n + own])), (h, table.merged(ids[h * n + own], rank))):
+            waiting[at, left] = np.where(made >= 0, made * rows + at, none)
+    ids = ids.reshape(rows, n).T
+    ends = (4 * np.cumsum((ids >= 0).sum(axis=1))).tolist()
+    flat = ids[ids >= 0].astype("<u4").tobytes()
+    return [flat[a:b] for a, b in zip([0, *ends], ends)]
+
+
+def _merge_by_index(words: list[bytes], table: MergeTable) -> list[bytes]:
+    """:func:`replay_merges` for words of any size, by an inverted index of their pairs."""
     if not words:
         return []
     chars = np.frombuffer(b"\0".join([*words, b""]), np.uint8)
@@ -180,8 +243,8 @@ def encode(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id", text_co
     classes = library_classes(pattern)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(classes, merge_table(content.value), shared_cache("merged", content.value, pattern))
-        cache = shared_cache("ids", content.value, pattern)
+        encoder = _encoder(classes, merge_table(content.value), {})
+        cache: dict[str, bytes] = {}
         for batch in small_batches(batches):
             texts = (t.as_py() for t in batch.column(1))
             ids = [b"".join(map(known.__getitem__, pieces))

@@ -164,6 +164,15 @@ def test_merges_that_make_lower_ranks_come_first():
         np.array(byte_bpe.merge_word(w, ranks), "<u4").tobytes() for w in words]
 
 
+def test_words_of_every_size_merge_as_they_do_alone():
+    ranks = {bytes([i]): i for i in range(256)} | {b"aba": 300, b"ab": 400, b"bab": 310, b"aa": 305, b"\0\0": 320}
+    sizes = (1, 2, 7, 8, 9, 16, 17, 32, 33, 60)
+    words = [(b"abaab\0" * 12)[start:start + size] for start in range(6) for size in sizes]
+    alone = [np.array(byte_bpe.merge_word(w, ranks), "<u4").tobytes() for w in [*words, b"a\0\0"]]
+    assert byte_bpe.replay_merges([*words, b"a\0\0"], byte_bpe.MergeTable(ranks)) == alone
+    assert byte_bpe.replay_merges([], byte_bpe.MergeTable(ranks)) == []
+
+
 def test_strict_personal_data_and_learned_spans(spark):
     # All addresses, numbers and cards are made up for this test.
     texts = ["mail a.b@c.de, ip 10.0.0.255 not 1.2.3.256, card 4111 1111 1111 1111 not 4111 1111 1111 1112",
