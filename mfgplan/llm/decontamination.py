@@ -39,6 +39,8 @@ SHORT = 24
 # Characters of passages searched for at once, and of text looked at in one step.
 BLOCK_CHARS = 2_000_000
 _STEP_CHARS = 1 << 20
+# Characters of short texts that are searched together.
+_GROUP_CHARS = 1 << 18
 # Pairs of equal q-grams looked at in one step.
 _STEP_PAIRS = 1 << 21
 # Q-grams in more passages than this are left out where a passage has enough others.
@@ -263,7 +265,7 @@ def find_passages(texts: list[str], index: PassageIndex) -> list[Match]:
             part = slice(at, at + _STEP_CHARS + index.overlap)
             group.append((document, chars[part], places[part]))
             size += len(chars[part])
-            if size >= _STEP_CHARS:
+            if size >= _GROUP_CHARS:
                 search_group()
                 group, size = [], 0
     if group:
