@@ -9,6 +9,7 @@ join that follows, so that the de-duplication and the join share one shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,6 +111,9 @@ KEYS = {
     "supplier_offer": ["PartNum", "VendorNum"],
 }
 
+# Job or material rows that one task drops repeats from, on average and at most.
+ROWS_PER_TASK = 100_000
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Selects the declared columns by name and casts each to its declared type."""
@@ -160,21 +164,22 @@ def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict
 
 
 def unique_rows(df: DataFrame, name: str, columns: list[str], where: Column | None = None,
-                cluster: list[str] | None = None) -> DataFrame:
+                cluster: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """The ``columns`` of the rows matching ``where``, each record once.
 
     Because rows that agree on the business key are copies, filtering and projecting first and then
     dropping repeated projections gives the same rows as de-duplicating whole records, while shuffling
     only the rows and columns the job needs. The rows are hash-partitioned on ``cluster`` (by default
     the key), which is also what a following join or aggregation on those columns needs, so the
-    de-duplication and that step share one shuffle. It has all of the session's shuffle partitions: merged by
-    their compressed size, they would hold several times that size in the memory of one task.
+    de-duplication and that step share one shuffle. It has ``partitions`` partitions, by default all of the
+    session's shuffle partitions: merged by their compressed size, they would hold several times that size in the
+    memory of one task.
     """
     missing = [k for k in KEYS[name] if k not in columns]
     if missing:
         raise ValueError(f"columns of {name} must include its key; missing {missing}")
     rows = df.filter(where) if where is not None else df
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.select(*columns).repartition(partitions, *(cluster or KEYS[name])).distinct()
 
 
@@ -189,15 +194,23 @@ class Erp:
     po_rel: DataFrame
     supplier_offer: DataFrame
 
+    @cached_property
+    def partitions(self) -> int:
+        """Partitions of the job and material rows: the session's shuffle partitions, or as many as keep each at
+        ``ROWS_PER_TASK`` rows, so that a task's memory does not grow with the extract. Jobs and lines have the same
+        number, as their joins need it. Parquet files tell their rows without being read."""
+        rows = max(self.job_head.count(), self.job_mtl.count())
+        return max(int(self.job_mtl.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+
     def job_rows(self, columns: list[str], where: Column | None = None,
                  cluster: list[str] | None = None) -> DataFrame:
         """The given columns of the jobs matching ``where``, each job once (see :func:`unique_rows`)."""
-        return unique_rows(self.job_head, "job_head", columns, where, cluster)
+        return unique_rows(self.job_head, "job_head", columns, where, cluster, self.partitions)
 
     def material_rows(self, columns: list[str], where: Column | None = None,
                       cluster: list[str] | None = None) -> DataFrame:
         """The given columns of the material lines matching ``where``, each line once."""
-        return unique_rows(self.job_mtl, "job_mtl", columns, where, cluster)
+        return unique_rows(self.job_mtl, "job_mtl", columns, where, cluster, self.partitions)
 
     @property
     def stock_rows(self) -> DataFrame:

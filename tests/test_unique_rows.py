@@ -1,6 +1,7 @@
-"""Repeated records are dropped in as many tasks as the session has shuffle partitions."""
+"""Repeated records are dropped in as many tasks as the session has shuffle partitions, or as the rows need."""
 
-from erp_rows import mtl
+from erp_rows import job, make_erp, mtl
+from mfgplan.sources import erp as extracts
 from mfgplan.sources.erp import JOB_MTL, unique_rows
 
 
@@ -9,3 +10,12 @@ def test_small_partitions_are_not_merged_into_few_tasks(spark):
     rows = unique_rows(spark.createDataFrame(lines, JOB_MTL), "job_mtl", ["Company", "JobNum", "MtlSeq"])
     assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert rows.count() == 50
+
+
+def test_large_extracts_get_more_tasks_and_one_shuffle_for_the_join(spark, monkeypatch):
+    monkeypatch.setattr(extracts, "ROWS_PER_TASK", 10)
+    erp = make_erp(spark, [job(f"J{n}") for n in range(50)], [mtl(f"J{n}", 10, "CMP-001", 1) for n in range(50)] * 2)
+    jobs, lines = erp.job_rows(["Company", "JobNum"]), erp.material_rows(["Company", "JobNum", "MtlSeq"],
+                                                                         cluster=["Company", "JobNum"])
+    assert (jobs.rdd.getNumPartitions(), lines.rdd.getNumPartitions()) == (10, 10)
+    assert jobs.join(lines, ["Company", "JobNum"]).count() == 50
