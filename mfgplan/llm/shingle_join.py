@@ -12,6 +12,10 @@ Every document chooses how far: its prefix grows, and with it the number of hash
 the counts promise that fewer candidates saved outweigh the longer lists. Two documents are compared by the shorter
 of their prefixes, and the pairs that share enough are verified on the whole sets.
 
+**Runs.** Texts somewhat alike share hundreds of hashes, mostly one after the other in both prefixes. The join keeps
+only the first hash of each such run, with as much of the run's length as the pair needs, so that many versions of a
+text give few rows a pair.
+
 **Large groups.** Thousands of near copies are all linked to each other, and listing those pairs would grow with the
 square of the group. Documents whose smallest hashes agree are therefore first linked to the closest of a few of
 them, after verification, and the join leaves out pairs that are connected already. Long lists are cut into cells that are
@@ -39,6 +43,8 @@ PERCENT = 85
 
 # A document may ask its partners to share up to this many hashes of its prefix.
 MOST_MATCHES = 4
+# Bits by which an entry tells each of the hashes after it. Equal bits of different hashes only add a candidate.
+AFTER_BITS = 21
 # What verifying a candidate costs, in looks at an entry of a list.
 VERIFY_COST = 8
 # Documents whose prefixes are sorted together, hashes counted together, and documents of a list in one cell.
@@ -174,8 +180,21 @@ def _unique_nodes(table: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
     return table, [np.frombuffer(p.as_buffer(), np.uint64) for p in table["prefix"]]
 
 
+def _neighbours(hashes: np.ndarray, node: np.ndarray, filler: np.ndarray) -> dict[str, pa.Array]:
+    """The hash before each one in its node's list (null for the first), and the next ``MOST_MATCHES`` - 1 in one
+    number. ``filler`` stands for those beyond the end of a list; it differs between nodes."""
+    after = np.zeros(len(hashes), np.uint64)
+    for step in range(1, MOST_MATCHES):
+        following = filler.copy()
+        going_on = np.flatnonzero(node[step:] == node[:-step])
+        following[going_on] = hashes[going_on + step]
+        after |= (following & np.uint64((1 << AFTER_BITS) - 1)) << np.uint64(AFTER_BITS * (step - 1))
+    return {"before": pa.array(np.roll(hashes, 1).view(np.int64), mask=np.diff(node, prepend=-1) != 0),
+            "after": pa.array(after.view(np.int64))}
+
+
 def _filed(prefixes: DataFrame, percent: int) -> DataFrame:
-    """Every node under the hashes of its adaptive prefix that other nodes have too.
+    """Every node under the hashes of its adaptive prefix that other nodes have too, with the hashes around each.
 
     The hashes are counted over all nodes: each group of nodes sends its distinct hashes with their counts to the
     tasks that own them, and gets back the totals of those that are not unique. A very common hash is thus one entry
@@ -229,19 +248,23 @@ def _filed(prefixes: DataFrame, percent: int) -> DataFrame:
         chosen = (docs > 1) & (place < (spare + matches)[node])
         node = node[chosen]
         level = np.maximum(place[chosen] - spare[node] + 1, 1)
-        columns = {"hash": found[chosen].view(np.int64), "docs": docs[chosen], "level": level, "matches": matches[node]}
+        columns = {"hash": found[chosen].view(np.int64), "docs": docs[chosen], "level": level, "matches": matches[node],
+                   **_neighbours(found[chosen], node, table["node"].to_numpy().view(np.uint64)[node])}
         return pa.table(columns | {name: table[name].take(pa.array(node)) for name in ("node", "size", *_PARITY)})
 
     asked = prefixes.groupBy(groups).applyInArrow(ask, "owner long, group long, hashes binary, counts binary")
     answers = asked.groupBy("owner").applyInArrow(answer, "group long, hashes binary, counts binary")
     return prefixes.groupBy(groups).cogroup(answers.groupBy("group")).applyInArrow(
-        file, "hash long, docs long, level long, matches long, node long, size long, " + ", ".join(
-            f"{name} long" for name in _PARITY))
+        file, "hash long, docs long, level long, matches long, before long, after long, node long, size long, "
+        + ", ".join(f"{name} long" for name in _PARITY))
 
 
-def _candidates(filed: DataFrame, percent: int) -> DataFrame:
-    """Pairs a and b of nodes in different components that share enough hashes of their prefixes, and how many hashes
-    differ at least."""
+def _shared_runs(filed: DataFrame, percent: int) -> DataFrame:
+    """A row for each run of hashes that two nodes a and b of different components share in their prefixes.
+
+    ``run`` is its length, up to ``MOST_MATCHES``. It can be too high, never too low. ``matches`` is the number of
+    hashes that the pair must share, ``differing`` how many differ at least.
+    """
     # A list of many documents is dealt into parts, and every two parts meet in a cell of their own.
     parts = F.floor(F.col("docs") / CELL_DOCS) + 1
     part = F.pmod(F.xxhash64("node"), parts)
@@ -253,11 +276,22 @@ def _candidates(filed: DataFrame, percent: int) -> DataFrame:
     matches = F.least("a.matches", "b.matches")
     fits = ((F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
             & ((F.col("a.low") == F.col("a.high")) | (F.col("a.part") != F.col("b.part")))
-            & (F.greatest("a.level", "b.level") <= matches) & _may_link(percent))
-    shared = a.join(b, [*same_cell, fits]).select(
+            & (F.greatest("a.level", "b.level") <= matches) & _may_link(percent)
+            # Levels rise along a prefix, so where the hash before is shared too, the pair has met there.
+            & F.coalesce(F.col("a.before") != F.col("b.before"), F.lit(True)))
+    after = F.col("a.after").bitwiseXOR(F.col("b.after"))
+    run = sum(((F.shiftleft(after, 64 - AFTER_BITS * step) == 0).cast("int") for step in range(1, MOST_MATCHES)),
+              F.lit(1))
+    return a.join(b, [*same_cell, fits]).select(
         F.col("a.node").alias("a"), F.col("b.node").alias("b"), _differing().alias("differing"),
-        matches.alias("matches"))
-    return shared.groupBy("a", "b", "differing", "matches").count().filter("count >= matches").drop("matches", "count")
+        matches.alias("matches"), run.alias("run"))
+
+
+def _candidates(filed: DataFrame, percent: int) -> DataFrame:
+    """Pairs a and b of nodes in different components that share enough hashes of their prefixes, and how many hashes
+    differ at least."""
+    pairs = _shared_runs(filed, percent).groupBy("a", "b", "differing", "matches").agg(F.sum("run").alias("shared"))
+    return pairs.filter("shared >= matches").drop("matches", "shared")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:

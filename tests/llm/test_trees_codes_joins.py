@@ -1,10 +1,13 @@
 """The dataset manifest, vector codes and the Jaccard join against plain versions, on small made-up rows."""
 
 import hashlib
+import itertools
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mfgplan.llm import merkle_manifest, shingle_join, vector_codes
 
@@ -144,6 +147,27 @@ def test_join_finds_every_link(spark, monkeypatch, percent, cell_docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == similar_groups(rows, percent)
 
 
+def test_versions_of_a_text_meet_once_per_shared_run(spark):
+    rng = random.Random(5)
+    texts = [varied(rng, [f"w{i}" for i in range(400)], 9) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").selectExpr(
+        "id", "xxhash64(text) as text_hash", "text")
+    described = shingle_join._described(docs, 4, 85).filter("prefix is not null")
+    filed = shingle_join._filed(described, 85).withColumn("root", F.col("node")).cache()
+    hashes, shared, enough = defaultdict(dict), 0, set()
+    for r in filed.collect():
+        hashes[r.node][r.hash] = r
+    for a, b in itertools.combinations(sorted(hashes), 2):
+        both = [(hashes[a][h], hashes[b][h]) for h in hashes[a].keys() & hashes[b].keys()]
+        met = [1 for x, y in both if max(x.level, y.level) <= min(x.matches, y.matches)]
+        shared += len(met)
+        if both and len(met) >= min(both[0][0].matches, both[0][1].matches):
+            enough.add((a, b))
+    runs = shingle_join._shared_runs(filed, 50)
+    assert len(enough) == 190 and {(r.a, r.b) for r in shingle_join._candidates(filed, 50).collect()} == enough
+    assert 190 <= runs.count() < shared / 3
+
+
 def test_join_of_rows_without_ids_and_of_none(spark):
     docs = spark.createDataFrame([(None, "a b c d e"), (7, "a b c d e"), (7, "something else"), (None, "alone")],
                                  "doc_id long, text string")
