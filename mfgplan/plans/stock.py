@@ -68,8 +68,9 @@ def monthly_component_need(erp: Erp) -> DataFrame:
     lines = erp.material_rows(["Company", "JobNum", "MtlSeq", "PartNum", "RequiredQty"],
                               (trimmed_length("PartNum") > MIN_PRODUCT_LENGTH) & F.col("RequiredQty").isNotNull(),
                               cluster=["Company", "JobNum"])
-    return jobs.join(lines, ["Company", "JobNum"]).groupBy(
-        *KEYS, F.trunc("CreateDate", "month").alias("ds")).agg(F.sum("RequiredQty").alias("y"))
+    month = F.trunc("CreateDate", "month").alias("ds")
+    dated = jobs.join(lines, ["Company", "JobNum"]).select(*KEYS, month, "RequiredQty")
+    return dated.repartition(erp.partitions, *KEYS, "ds").groupBy(*KEYS, "ds").agg(F.sum("RequiredQty").alias("y"))
 
 
 def forecast_stock_cover(erp: Erp, as_of: dt.date, months: int = COVER_MONTHS) -> DataFrame:
@@ -77,17 +78,21 @@ def forecast_stock_cover(erp: Erp, as_of: dt.date, months: int = COVER_MONTHS) -
 
     Components with at least ten months of history are forecast, wherever their history ends. A negative balance
     tells from which month on, and how much, must be bought. A component that cannot be fitted stops the job.
+    Every step has as many tasks as the extract needs, so the memory of one does not grow with it.
     """
-    need = checkpointed(monthly_component_need(erp))
-    enough = need.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_months")).filter(F.col("_months") >= MIN_POINTS)
-    series = need.join(enough.select(*KEYS), KEYS, "left_semi")
+    component = Window.partitionBy(*KEYS)
+    need = monthly_component_need(erp).repartition(erp.partitions, *KEYS).select(
+        "*", F.count(F.lit(1)).over(component).alias("_months"), F.min("ds").over(component).alias("_first"))
+    series = checkpointed(need.filter(F.col("_months") >= MIN_POINTS))
     first = F.trunc(date_lit(as_of), "month")
-    future = enough.select(*KEYS, F.explode(F.sequence(first, F.add_months(first, months - 1), F.expr("interval 1 month")))
-                           .alias("ds"))
-    fitted = checkpointed(forecast_series(series, future, KEYS, yearly="auto", weekly=False, include_history=False))
+    future = series.filter(F.col("ds") == F.col("_first")).select(
+        *KEYS, F.explode(F.sequence(first, F.add_months(first, months - 1), F.expr("interval 1 month"))).alias("ds"))
+    fitted = checkpointed(forecast_series(series, future, KEYS, yearly="auto", weekly=False, include_history=False,
+                                          partitions=erp.partitions))
     require_fits(fitted, KEYS)
     needed = F.sum("yhat").over(Window.partitionBy(*KEYS).orderBy("ds"))
     available = F.coalesce("AvailableQty", F.lit(0)).cast(QTY_SUM)
-    return fitted.withColumn("_needed", needed).join(free_supply(erp), KEYS, "left").select(
+    running = fitted.repartition(erp.partitions, *KEYS).withColumn("_needed", needed)
+    return running.join(free_supply(erp), KEYS, "left").select(
         *KEYS, F.col("ds").alias("Month"), F.col("yhat").alias("ForecastQty"), available.alias("AvailableQty"),
         (available.cast("double") - F.col("_needed")).alias("BalanceQty"))

@@ -1,6 +1,10 @@
 """Repeated records are dropped in as many tasks as the session has shuffle partitions, or as the rows need."""
 
+import datetime as dt
+
 from erp_rows import job, make_erp, mtl
+from mfgplan.operators.forecast import forecast_series
+from mfgplan.plans import stock
 from mfgplan.plans.stock import monthly_component_need
 from mfgplan.sources import erp as extracts
 from mfgplan.sources.erp import JOB_MTL, unique_rows
@@ -29,3 +33,17 @@ def test_component_need_of_a_large_extract_is_the_same_in_more_tasks(spark, monk
     monkeypatch.setattr(extracts, "ROWS_PER_TASK", 10)
     assert monthly_component_need(erp[1]).collect() == few and [r.y for r in few] == [sum(range(50))]
     assert erp[1].partitions == 10
+
+
+def test_stock_cover_of_a_large_extract_sorts_and_sums_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(extracts, "ROWS_PER_TASK", 5)
+    months = [dt.date(2018, month, 1) for month in range(1, 13)]
+    erp = make_erp(spark, [job(f"J{n}", created=str(day)) for n, day in enumerate(months)],
+                   [mtl(f"J{n}", seq, f"CMP-00{seq}", 5) for n in range(12) for seq in range(1, 9)])
+    asked = []
+    monkeypatch.setattr(stock, "forecast_series", lambda *args, **more: asked.append(more["partitions"])
+                        or forecast_series(*args, **more))
+    cover = stock.forecast_stock_cover(erp, dt.date(2019, 7, 1))
+    assert erp.partitions == 20 and asked == [20]
+    assert monthly_component_need(erp).rdd.getNumPartitions() == cover.rdd.getNumPartitions() == 20
+    assert cover.count() == 8 * 12
